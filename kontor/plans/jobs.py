@@ -126,3 +126,56 @@ def last_working_day_value(spark: SparkSession, location: str | None, as_of=None
     return (F.broadcast(day).join(intake, "datum", "left").join(sorting, "datum", "left")
             .select("datum", F.coalesce("eingang", F.lit(0)).cast("bigint").alias("eingang"),
                     F.coalesce("sorting", F.lit(0)).cast("bigint").alias("sorting")))
+
+
+def kpi_status(spark: SparkSession, location: str | None, as_of=None, now=None, measure: str = "s3_gesamt",
+               warn: int = 500, critical: int = 1000) -> DataFrame:
+    """Traffic light of a dashboard measure (default: total scan backlog against 500 and 1000)."""
+    from kontor.operators.reports import kpi_status as status
+    return status(Warehouse.open(spark, location, as_of, now).dashboard, measure, warn, critical)
+
+
+def kpi_long(spark: SparkSession, location: str | None, as_of=None, days: int = 365) -> DataFrame:
+    """Daily intake and manual-sorting volume in long form over the last year."""
+    from kontor.operators.reports import kpi_long as long
+    wh = Warehouse.open(spark, location, as_of)
+    return long(wh.sorting_daily, "intake_date", ["eingang", "sorting"], wh.as_of, days)
+
+
+def daily_order_rollup(spark: SparkSession, location: str | None, as_of=None, days: int = 90) -> DataFrame:
+    """Per capture date and provider over the trailing ``days``: orders, mean processing days, invoiced."""
+    import datetime as dt
+
+    from kontor.operators.reports import daily_rollup
+    wh = Warehouse.open(spark, location, as_of)
+    return daily_rollup(wh.orders, wh.as_of, wh.as_of - dt.timedelta(days=days))
+
+
+def provider_analysis(spark: SparkSession, location: str | None, as_of=None, now=None) -> DataFrame:
+    from kontor.operators.reports import provider_analysis as analysis
+    wh = Warehouse.open(spark, location, as_of, now)
+    return analysis(wh.orders, wh.providers)
+
+
+def auto_processing_candidates(spark: SparkSession, location: str | None, as_of=None, now=None) -> DataFrame:
+    from kontor.operators.reports import auto_processing_candidates as candidates
+    wh = Warehouse.open(spark, location, as_of, now)
+    return candidates(wh.orders, wh.providers, wh.rules)
+
+
+def provider_workload(spark: SparkSession, location: str | None) -> DataFrame:
+    from kontor.operators.reports import provider_workload as workload
+    wh = Warehouse.open(spark, location)
+    return workload(wh.sources.provider, wh.sources.order_doc)
+
+
+def expiry_outlook(spark: SparkSession, location: str | None, as_of=None, days: int = 30) -> DataFrame:
+    from kontor.operators.reports import expiry_outlook as outlook
+    wh = Warehouse.open(spark, location, as_of)
+    return outlook(wh.expiry, wh.as_of, days)
+
+
+def check_ranges(spark: SparkSession, location: str | None, as_of=None, now=None) -> DataFrame:
+    """Dashboard measures against their plausible inclusive ranges."""
+    from kontor.operators.quality import check_ranges as ranges
+    return ranges(Warehouse.open(spark, location, as_of, now).dashboard)

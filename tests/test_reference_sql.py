@@ -28,6 +28,14 @@ CASES = [
     ("controlling_kpis", ref.CONTROLLING_KPIS),
     ("kpi_dashboard", ref.KPI_DASHBOARD),
     ("last_working_day_value", ref.LAST_WORKING_DAY_VALUE),
+    ("kpi_status", ref.KPI_STATUS),
+    ("kpi_long", ref.KPI_LONG),
+    ("daily_order_rollup", ref.DAILY_ORDER_ROLLUP),
+    ("provider_analysis", ref.PROVIDER_ANALYSIS),
+    ("auto_processing_candidates", ref.AUTO_PROCESSING_CANDIDATES),
+    ("provider_workload", ref.PROVIDER_WORKLOAD),
+    ("expiry_outlook", ref.EXPIRY_OUTLOOK),
+    ("check_ranges", ref.CHECK_RANGES),
 ]
 
 
