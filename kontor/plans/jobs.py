@@ -179,3 +179,51 @@ def check_ranges(spark: SparkSession, location: str | None, as_of=None, now=None
     """Dashboard measures against their plausible inclusive ranges."""
     from kontor.operators.quality import check_ranges as ranges
     return ranges(Warehouse.open(spark, location, as_of, now).dashboard)
+
+
+def _metrics_log(spark: SparkSession, location: str | None) -> DataFrame:
+    from kontor.sources.tables import read_table
+    return read_table(spark, location, "metrics_log")
+
+
+def redact_logs(spark: SparkSession, location: str | None, mask_ips: bool = False, escape: bool = True) -> DataFrame:
+    """Every host log line with credentials removed and markup escaped."""
+    from kontor.operators.logs import redact_logs as redact
+    return redact(_metrics_log(spark, location), "line", mask_ips, escape)
+
+
+def redact_logs_masked_ips(spark: SparkSession, location: str | None) -> DataFrame:
+    """As :func:`redact_logs`, also masking the last two octets of IPv4 addresses."""
+    return redact_logs(spark, location, mask_ips=True, escape=True)
+
+
+def parse_metrics_log(spark: SparkSession, location: str | None) -> DataFrame:
+    from kontor.operators.logs import parse_metrics_log as parse
+    return parse(_metrics_log(spark, location))
+
+
+def metrics_quarantine(spark: SparkSession, location: str | None) -> DataFrame:
+    """Host log lines that are not metric records, redacted."""
+    from kontor.operators.logs import quarantine_lines
+    return quarantine_lines(_metrics_log(spark, location)).select("host", "line_no", "line")
+
+
+def threshold_alerts(spark: SparkSession, location: str | None) -> DataFrame:
+    from kontor.operators.logs import parse_metrics_log as parse
+    from kontor.operators.logs import threshold_alerts as alerts
+    return alerts(parse(_metrics_log(spark, location)))
+
+
+def alert_cooldown(spark: SparkSession, location: str | None, cooldown: int = 3600) -> DataFrame:
+    """ALERT-level threshold alerts per (host, alert key) after the cooldown."""
+    from kontor.operators.logs import apply_cooldown
+    alerts = threshold_alerts(spark, location).where(F.col("level") == "ALERT")
+    return apply_cooldown(alerts, ["host", "alert_key"], cooldown).select("host", "alert_key", "ts", "line_no", "value")
+
+
+def top_consumers(spark: SparkSession, location: str | None, metric: str = "CPU_LOAD", k: int = 10) -> DataFrame:
+    """Per host, the ``k`` samples with the heaviest ``metric`` (default CPU load), ranked."""
+    from kontor.operators.logs import parse_metrics_log as parse
+    from kontor.operators.logs import top_consumers as top
+    samples = parse(_metrics_log(spark, location)).where((F.col("metric") == metric) & F.col("value").isNotNull())
+    return top(samples, ["host"], "value", k).select("host", "rank", "ts", "line_no", "metric", "value")

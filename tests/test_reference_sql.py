@@ -36,6 +36,11 @@ CASES = [
     ("provider_workload", ref.PROVIDER_WORKLOAD),
     ("expiry_outlook", ref.EXPIRY_OUTLOOK),
     ("check_ranges", ref.CHECK_RANGES),
+    ("redact_logs", ref.REDACT_LOGS),
+    ("redact_logs_masked_ips", ref.REDACT_LOGS_MASKED_IPS),
+    ("parse_metrics_log", ref.PARSE_METRICS_LOG),
+    ("threshold_alerts", ref.THRESHOLD_ALERTS),
+    ("alert_cooldown", ref.ALERT_COOLDOWN),
 ]
 
 
