@@ -227,3 +227,53 @@ def top_consumers(spark: SparkSession, location: str | None, metric: str = "CPU_
     from kontor.operators.logs import top_consumers as top
     samples = parse(_metrics_log(spark, location)).where((F.col("metric") == metric) & F.col("value").isNotNull())
     return top(samples, ["host"], "value", k).select("host", "rank", "ts", "line_no", "metric", "value")
+
+
+def _doc_files(spark: SparkSession, location: str | None) -> DataFrame:
+    from kontor.sources.tables import read_table
+    return read_table(spark, location, "doc_files")
+
+
+def extract_links(spark: SparkSession, location: str | None) -> DataFrame:
+    from kontor.operators import links
+    return links.extract_links(_doc_files(spark, location))
+
+
+def anchor_index(spark: SparkSession, location: str | None) -> DataFrame:
+    from kontor.operators import links
+    return links.anchor_index(_doc_files(spark, location))
+
+
+def audit_links(spark: SparkSession, location: str | None) -> DataFrame:
+    from kontor.operators import links
+    files = _doc_files(spark, location)
+    return links.audit_links(links.extract_links(files), links.anchor_index(files), files)
+
+
+def link_summary(spark: SparkSession, location: str | None) -> DataFrame:
+    from kontor.operators import links
+    files = _doc_files(spark, location)
+    found = links.extract_links(files)
+    return links.link_summary(links.audit_links(found, links.anchor_index(files), files), found)
+
+
+def corpus_link_audit(spark: SparkSession, location: str | None, out_dir: str | None = None) -> DataFrame:
+    """Whole link audit: writes findings, summaries and a status row; returns the findings read back.
+
+    The status row holds the number of broken links and ``ok`` (false when any
+    link is broken), so a scheduler can fail the run on it.
+    """
+    from kontor.operators import links
+    from kontor.session import new_run_dir
+    out_dir = out_dir or new_run_dir(spark, "link-audit")
+    files = _doc_files(spark, location)
+    found = links.extract_links(files)
+    audit = links.audit_links(found, links.anchor_index(files), files)
+    audit.write.mode("overwrite").parquet(f"{out_dir}/audit")
+    audit = spark.read.parquet(f"{out_dir}/audit")
+    findings = audit.where(F.col("status").isin("broken", "warning")).select("path", "line", "pos", "target", "status")
+    findings.write.mode("overwrite").parquet(f"{out_dir}/findings")
+    links.link_summary(audit, found).write.mode("overwrite").parquet(f"{out_dir}/summary")
+    (audit.agg(F.count_if(F.col("status") == "broken").alias("broken"))
+     .withColumn("ok", F.col("broken") == 0).write.mode("overwrite").parquet(f"{out_dir}/status"))
+    return spark.read.parquet(f"{out_dir}/findings")
