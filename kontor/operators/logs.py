@@ -32,13 +32,15 @@ def is_metric_line(col: Column) -> Column:
     return F.coalesce(col.rlike(METRIC_LINE), F.lit(False))
 
 
-def parse_metrics_log(lines: DataFrame) -> DataFrame:
+def parse_metrics_log(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     """One typed row per ``KEY=value`` pair of each metric line; re-shipped copies count once.
 
     Lines are filtered and de-duplicated on ``(host, line_no)`` before the pairs
     are exploded, so the shuffle carries raw lines rather than pairs.
     """
-    metric = lines.where(is_metric_line(F.col("line"))).dropDuplicates(["host", "line_no"])
+    metric = lines.where(is_metric_line(F.col("line")))
+    if dedupe:
+        metric = metric.dropDuplicates(["host", "line_no"])
     body = F.expr("substring(line, 23)")  # after the 22-character "[yyyy-MM-dd HH:mm:ss] " prefix
     pairs = metric.select(
         "host", "line_no",

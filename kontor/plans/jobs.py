@@ -277,3 +277,48 @@ def corpus_link_audit(spark: SparkSession, location: str | None, out_dir: str |
     (audit.agg(F.count_if(F.col("status") == "broken").alias("broken"))
      .withColumn("ok", F.col("broken") == 0).write.mode("overwrite").parquet(f"{out_dir}/status"))
     return spark.read.parquet(f"{out_dir}/findings")
+
+
+def refresh_expiry_store(spark: SparkSession, location: str | None, as_of=None,
+                         store_path: str | None = None) -> DataFrame:
+    """Recompute the expiry fact, publish it as the store's new version, return the store read back."""
+    from kontor.session import new_run_dir
+    from kontor.sources import expiry_store
+    wh = Warehouse.open(spark, location, as_of)
+    store_path = store_path or f"{new_run_dir(spark, 'expiry')}/store"
+    expiry_store.refresh_expiry(spark, wh.sources, store_path, wh.as_of, wh.rules)
+    return expiry_store.read_expiry(spark, store_path)[0]
+
+
+def write_appointments_by_year(spark: SparkSession, location: str | None, path: str | None = None) -> DataFrame:
+    """Lay out the appointments by year and return the written dataset read back."""
+    from kontor.session import new_run_dir
+    from kontor.sources.layout import write_events_by_year
+    path = path or f"{new_run_dir(spark, 'appointments')}/by_year"
+    write_events_by_year(Warehouse.open(spark, location).sources.appointment, path)
+    return spark.read.parquet(path).select("event_id", "order_line_id", "datum", F.col("year").cast("int"))
+
+
+def alert_cooldown_stream(spark: SparkSession, location: str, cooldown: int = 3600, run_dir: str | None = None,
+                          files_per_trigger: int | None = None) -> DataFrame:
+    """Run the cooldown stream over the host log to the end and return every emitted alert."""
+    from kontor.session import new_run_dir
+    from kontor.streaming import alerts
+    run = run_dir or new_run_dir(spark, "alert-stream")
+    lines = alerts.stream_log(spark, location, files_per_trigger=files_per_trigger)
+    alerts.start_alert_stream(lines, f"{run}/alerts", f"{run}/checkpoints/alerts", cooldown).awaitTermination()
+    return alerts.read_batches(spark, f"{run}/alerts")
+
+
+def metrics_alert_stream(spark: SparkSession, location: str, cooldown: int = 3600, run_dir: str | None = None,
+                         files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming monitor: alerts (returned) plus a redacted quarantine of non-metric lines."""
+    from kontor.session import new_run_dir
+    from kontor.streaming import alerts
+    run = run_dir or new_run_dir(spark, "monitor")
+    lines = alerts.stream_log(spark, location, files_per_trigger=files_per_trigger)
+    q1 = alerts.start_alert_stream(lines, f"{run}/alerts", f"{run}/checkpoints/alerts", cooldown)
+    q2 = alerts.start_quarantine_stream(lines, f"{run}/quarantine", f"{run}/checkpoints/quarantine")
+    q1.awaitTermination()
+    q2.awaitTermination()
+    return alerts.read_batches(spark, f"{run}/alerts")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from kontor.plans import jobs, reference_sql as ref
+from kontor.plans import jobs, nightly, validate
+from kontor.plans import reference_sql as ref
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -41,6 +42,13 @@ CASES = [
     ("parse_metrics_log", ref.PARSE_METRICS_LOG),
     ("threshold_alerts", ref.THRESHOLD_ALERTS),
     ("alert_cooldown", ref.ALERT_COOLDOWN),
+    ("refresh_expiry_store", ref.REFRESH_EXPIRY_STORE),
+    ("write_appointments_by_year", ref.WRITE_APPOINTMENTS_BY_YEAR),
+]
+
+PLAN_CASES = [
+    (nightly.nightly_kpi_refresh, ref.NIGHTLY_KPI_REFRESH),
+    (validate.validate_warehouse, ref.VALIDATE_WAREHOUSE),
 ]
 
 
@@ -52,3 +60,8 @@ def test_job_matches_reference_sql(spark, sf001, name, sql):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, odd), duck(odd), sql)
+
+
+@pytest.mark.parametrize("fn,sql", PLAN_CASES, ids=[c[0].__name__ for c in PLAN_CASES])
+def test_plan_matches_reference_sql(spark, sf001, fn, sql):
+    assert_same_rows(fn(spark, sf001), duck(sf001), sql)
