@@ -2,8 +2,9 @@
 
 The calendar is generated from the reference date alone: 3,651 days from
 1 January five years before ``as_of``, minus weekends and public holidays. It
-holds about 2,530 rows whatever the size of the warehouse, so joins against it
-broadcast it explicitly and its few unpartitioned windows stay tiny.
+holds about 2,530 rows whatever the size of the warehouse, so it is generated
+on a single partition (its windows and de-duplication then need no shuffle)
+and joins against it broadcast it explicitly.
 """
 
 from __future__ import annotations
@@ -16,34 +17,57 @@ from pyspark.sql import functions as F
 from kontor.rules import DEFAULT_RULES, FIXED_HOLIDAYS, MOVABLE_HOLIDAYS, WEEKDAY_NAMES, Rules
 
 
+def _div(a: Column, b: int) -> Column:
+    return F.floor(a / b).cast("int")
+
+
+def with_easter_sunday(years: DataFrame, year_col: str = "jahr", out_col: str = "easter") -> DataFrame:
+    """Adds Easter Sunday of ``year_col`` (Gregorian computus in integer arithmetic).
+
+    The intermediates are materialised as columns stage by stage, so every
+    term is computed once instead of being re-inlined into the final date.
+    """
+    y = F.col(year_col).cast("int")
+    stages = [
+        {"__a": y % 19, "__b": _div(y, 100), "__c": y % 100},
+        {"__d": _div(F.col("__b"), 4), "__e": F.col("__b") % 4, "__f": _div(F.col("__b") + 8, 25),
+         "__i": _div(F.col("__c"), 4), "__k": F.col("__c") % 4},
+        {"__g": _div(F.col("__b") - F.col("__f") + 1, 3)},
+        {"__h": (19 * F.col("__a") + F.col("__b") - F.col("__d") - F.col("__g") + 15) % 30},
+        {"__l": (32 + 2 * F.col("__e") + 2 * F.col("__i") - F.col("__h") - F.col("__k")) % 7},
+        {"__m": _div(F.col("__a") + 11 * F.col("__h") + 22 * F.col("__l"), 451)},
+        {"__n": F.col("__h") + F.col("__l") - 7 * F.col("__m") + 114},
+    ]
+    out = years
+    for stage in stages:
+        out = out.withColumns(stage)
+    out = out.withColumn(out_col, F.make_date(y, _div(F.col("__n"), 31), (F.col("__n") % 31) + 1))
+    return out.drop(*[c for stage in stages for c in stage])
+
+
 def easter_sunday(year: Column) -> Column:
-    """Easter Sunday of a year column (Gregorian computus in integer arithmetic)."""
+    """Easter Sunday of a year column as one expression (for a handful of rows, e.g. checks)."""
     y = year.cast("int")
-    a = y % 19
-    b = F.floor(y / 100).cast("int")
-    c = y % 100
-    d = F.floor(b / 4).cast("int")
-    e = b % 4
-    f = F.floor((b + 8) / 25).cast("int")
-    g = F.floor((b - f + 1) / 3).cast("int")
+    a, b, c = y % 19, _div(y, 100), y % 100
+    d, e, f = _div(b, 4), b % 4, _div(b + 8, 25)
+    g = _div(b - f + 1, 3)
     h = (19 * a + b - d - g + 15) % 30
-    i = F.floor(c / 4).cast("int")
-    k = c % 4
+    i, k = _div(c, 4), c % 4
     l_ = (32 + 2 * e + 2 * i - h - k) % 7
-    m = F.floor((a + 11 * h + 22 * l_) / 451).cast("int")
+    m = _div(a + 11 * h + 22 * l_, 451)
     n = h + l_ - 7 * m + 114
-    return F.make_date(y, F.floor(n / 31).cast("int"), (n % 31) + 1)
+    return F.make_date(y, _div(n, 31), (n % 31) + 1)
 
 
 def holidays(years: DataFrame, year_col: str = "jahr") -> DataFrame:
     """``(jahr, datum, holiday)``, ten rows per year; two holidays may share a date."""
-    easter = easter_sunday(F.col(year_col))
-    entries = [F.struct(F.make_date(F.col(year_col), F.lit(mo), F.lit(da)).alias("datum"), F.lit(name).alias("holiday"))
+    staged = with_easter_sunday(years.select(F.col(year_col).cast("int").alias("jahr")), "jahr", "__easter")
+    easter = F.col("__easter")
+    entries = [F.struct(F.make_date(F.col("jahr"), F.lit(mo), F.lit(da)).alias("datum"), F.lit(name).alias("holiday"))
                for mo, da, name in FIXED_HOLIDAYS]
     entries += [F.struct(F.date_add(easter, off).alias("datum"), F.lit(name).alias("holiday"))
                 for off, name in MOVABLE_HOLIDAYS]
-    return (years.select(F.col(year_col).cast("int").alias("jahr"), F.explode(F.array(*entries)).alias("h"))
-            .select("jahr", "h.datum", "h.holiday"))
+    return staged.select("jahr", F.explode(F.array(*entries)).alias("h")).select("jahr", "h.datum", "h.holiday")
 
 
 def calendar_start(as_of: dt.date, rules: Rules = DEFAULT_RULES) -> dt.date:
@@ -53,18 +77,34 @@ def calendar_start(as_of: dt.date, rules: Rules = DEFAULT_RULES) -> dt.date:
 def calendar_days(spark: SparkSession, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every day of the calendar range, one row each: ``datum``."""
     start = calendar_start(as_of, rules)
-    return spark.range(rules.calendar_days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("datum"))
+    return spark.range(0, rules.calendar_days, 1, 1).select(
+        F.date_add(F.lit(start), F.col("id").cast("int")).alias("datum"))
 
 
 def holiday_calendar(spark: SparkSession, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Holidays of every year the calendar range touches."""
     start = calendar_start(as_of, rules)
     last = start + dt.timedelta(days=rules.calendar_days - 1)
-    years = spark.range(start.year, last.year + 1).select(F.col("id").alias("jahr"))
+    years = spark.range(start.year, last.year + 1, 1, 1).select(F.col("id").alias("jahr"))
     return holidays(years)
 
 
+# Built calendar plans per (session, reference date, rules). A calendar reads no
+# files, so its plan can be shared by every job of a session; this saves the
+# repeated analysis of its staged expressions.
+_CALENDARS: dict[tuple, DataFrame] = {}
+
+
 def working_day_calendar(spark: SparkSession, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The working-day calendar for ``as_of`` (see :func:`build_working_day_calendar`), built once per session."""
+    key = (id(spark), as_of, rules)
+    cal = _CALENDARS.get(key)
+    if cal is None or cal.sparkSession is not spark:
+        cal = _CALENDARS[key] = build_working_day_calendar(spark, as_of, rules)
+    return cal
+
+
+def build_working_day_calendar(spark: SparkSession, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per Monday-to-Friday non-holiday of the calendar range, with offsets relative to ``as_of``.
 
     ``working_days_relative_to_today`` is -1 for the last working day before
@@ -109,7 +149,8 @@ def working_day_calendar(spark: SparkSession, as_of: dt.date, rules: Rules = DEF
 def _running_counts(spark: SparkSession, calendar: DataFrame, as_of: dt.date, rules: Rules) -> DataFrame:
     """``(day, cum)``: working days on or before ``day``, for the day before the range through its end."""
     start = calendar_start(as_of, rules)
-    days = spark.range(-1, rules.calendar_days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("day"))
+    days = spark.range(-1, rules.calendar_days, 1, 1).select(
+        F.date_add(F.lit(start), F.col("id").cast("int")).alias("day"))
     flagged = days.join(F.broadcast(calendar.select(F.col("datum").alias("day"), F.lit(1).alias("wd"))), "day", "left")
     return flagged.select("day", F.sum(F.coalesce("wd", F.lit(0))).over(Window.orderBy("day")).alias("cum"))
 

@@ -144,7 +144,9 @@ def capture_status(intake_fact: DataFrame, providers: DataFrame, order_doc: Data
 
     Counters are attached to every intake row before the final aggregation, so
     two batches sharing provider and print date count the same orders twice,
-    as the KPI definition does.
+    as the KPI definition does. Callers needing only some print dates filter
+    the raw ``invoice_print_date`` and ``payout_date`` columns of the inputs,
+    which reaches the Parquet scans.
     """
     counters = order_counters(order_doc, counterparty, rules).withColumnRenamed("payout_date", "invoice_print_date")
     base = (_intake_with_provider(intake_fact.where(F.col("invoice_print_date_fehlerhaft") == 0), providers)

@@ -78,12 +78,12 @@ def capture_status(spark: SparkSession, location: str | None, as_of=None) -> Dat
 
 def scanning_backlog(spark: SparkSession, location: str | None, as_of=None) -> DataFrame:
     wh = Warehouse.open(spark, location, as_of)
-    return kpis.scanning_backlog(wh.capture_status, wh.as_of)
+    return kpis.scanning_backlog(wh.upcoming_capture_status, wh.as_of)
 
 
 def capture_backlog(spark: SparkSession, location: str | None, as_of=None) -> DataFrame:
     wh = Warehouse.open(spark, location, as_of)
-    return kpis.capture_backlog(wh.capture_status, wh.as_of)
+    return kpis.capture_backlog(wh.upcoming_capture_status, wh.as_of)
 
 
 def expiry_kpis(spark: SparkSession, location: str | None, as_of=None) -> DataFrame:

@@ -11,6 +11,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kontor.functions.calendar import working_day_calendar
 from kontor.operators import dimensions, facts, kpis
@@ -77,7 +78,31 @@ class Warehouse:
 
     @cached_property
     def intake_kpis(self) -> DataFrame:
-        return kpis.intake_kpis(self.sorting_daily, self.calendar, self.rules)
+        return kpis.intake_kpis(self.recent_sorting_daily, self.calendar, self.rules)
+
+    @cached_property
+    def recent_sorting_daily(self) -> DataFrame:
+        """Sorting volume of intake dates in the 80 days before ``as_of``: enough for the
+        30-working-day intake series. Filtering the raw date (plausible there, so
+        equal to the cleaned one) lets the scan skip older row groups."""
+        lo = self.as_of - dt.timedelta(days=80)
+        raw = self.sources.order_intake.where((F.col("intake_date") >= F.lit(lo)) & (F.col("intake_date") < F.lit(self.as_of)))
+        intake = facts.fact_order_intake(raw, self.as_of, self.rules)
+        return kpis.order_sorting_daily(intake, self.providers, self.sources.order_doc, self.rules)
+
+    @cached_property
+    def upcoming_capture_status(self) -> DataFrame:
+        """Capture status of print dates from ``as_of`` on, all the backlog measures need.
+
+        Raw print and payout dates from ``as_of`` to the plausibility limit equal
+        their cleaned values, so filtering the raw columns is exact and pushed
+        down to the scans of both tables.
+        """
+        s = self.sources
+        intake = facts.fact_order_intake(s.order_intake.where(F.col("invoice_print_date") >= F.lit(self.as_of)),
+                                         self.as_of, self.rules)
+        orders = s.order_doc.where(F.col("payout_date") >= F.lit(self.as_of))
+        return kpis.capture_status(intake, self.providers, orders, s.counterparty, self.calendar, self.as_of, self.rules)
 
     @cached_property
     def capture_status(self) -> DataFrame:
@@ -95,5 +120,5 @@ class Warehouse:
 
     @cached_property
     def dashboard(self) -> DataFrame:
-        return kpis.dashboard(self.spark, self.intake_kpis, self.capture_status, self.expiry_kpis,
+        return kpis.dashboard(self.spark, self.intake_kpis, self.upcoming_capture_status, self.expiry_kpis,
                               self.controlling, self.as_of, self.now)

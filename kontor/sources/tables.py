@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Column types of the ten source tables, in contract order.
 SOURCE_SCHEMAS: dict[str, tuple[tuple[str, str], ...]] = {
@@ -58,12 +59,24 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+# Schemas found by the first read of each path in this process. Inferring a
+# Parquet schema runs a (small) Spark job; later reads of the same path reuse
+# the schema, which was already checked against the contract.
+_SCHEMAS: dict[str, StructType] = {}
+
+
 def read_raw(spark: SparkSession, location: str | None, name: str) -> DataFrame:
     """One table as stored: ``<location>/<name>.parquet``, or the catalog table when location is None."""
     try:
         if location is None:
             return spark.table(name)
-        return spark.read.parquet(table_path(location, name))
+        path = table_path(location, name)
+        known = _SCHEMAS.get(path)
+        if known is not None:
+            return spark.read.schema(known).parquet(path)
+        df = spark.read.parquet(path)
+        _SCHEMAS[path] = df.schema
+        return df
     except Exception as exc:  # the reader raises several exception types for a missing path
         raise SourceContractError(f"source table {name!r} cannot be read: {exc}") from exc
 
