@@ -108,7 +108,7 @@ def fact_invoice_provider(invoice_provider: DataFrame, order_doc: DataFrame) ->
         "invoice_provider_id", "provider_id", gross.cast("decimal(18,2)").alias("gross_amount"),
         n.alias("count_orders"),
         F.when(n > 0, (gross / n).cast("decimal(18,2)")).otherwise(F.lit(0).cast("decimal(18,2)"))
-         .alias("gross_per_order"),
+         .alias("durchschnitt_pro_order"),
     ))
 
 
