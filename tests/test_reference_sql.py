@@ -41,6 +41,7 @@ CASES = [
     ("redact_logs_masked_ips", ref.REDACT_LOGS_MASKED_IPS),
     ("parse_metrics_log", ref.PARSE_METRICS_LOG),
     ("threshold_alerts", ref.THRESHOLD_ALERTS),
+    ("metrics_quarantine", ref.METRICS_QUARANTINE),
     ("alert_cooldown", ref.ALERT_COOLDOWN),
     ("refresh_expiry_store", ref.REFRESH_EXPIRY_STORE),
     ("write_appointments_by_year", ref.WRITE_APPOINTMENTS_BY_YEAR),
