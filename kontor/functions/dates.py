@@ -31,3 +31,20 @@ def date_key(col: Column, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> Colum
 def faulty(col: Column, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> Column:
     """1 for a non-NULL implausible date, else 0 (NULL dates are not faulty)."""
     return F.when(col.isNotNull() & ~plausible(col, as_of, rules), F.lit(1)).otherwise(F.lit(0))
+
+
+def clean_dates(df, cols: dict[str, str], as_of: dt.date, rules: Rules = DEFAULT_RULES):
+    """Cleanse several date columns at once.
+
+    ``cols`` maps each date column to the prefix of its derived columns: the
+    column itself becomes NULL when implausible, ``<prefix>_key`` holds its
+    ``yyyyMMdd`` key (19000101 when implausible) and ``<prefix>_fehlerhaft`` its
+    fault flag (NULL dates are not faulty).
+    """
+    derived = {}
+    for col, prefix in cols.items():
+        c = F.col(col)
+        derived[f"{prefix}_key"] = date_key(c, as_of, rules)
+        derived[f"{prefix}_fehlerhaft"] = faulty(c, as_of, rules)
+    out = df.withColumns(derived)
+    return out.withColumns({col: cleaned(F.col(col), as_of, rules) for col in cols})

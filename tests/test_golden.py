@@ -98,3 +98,17 @@ def test_dashboard(wh):
            r.expiringe_vo_gesamt, r.d4_expiringe_vo_ohne_kr, r.c1_nettosumme_unbestaetigte_kr,
            r.c2_count_unbestaetigte_kr)
     assert got == (30, 69, 31, 40, 48, 9, 40, 39, 57, 8, 1, 1, Decimal("150.50"), 2)
+
+
+def test_clean_dates_and_rollup(spark):
+    from kontor.functions.dates import clean_dates
+    from kontor.operators.reports import rollup_by_day
+    df = spark.createDataFrame([(1, dt.date(1999, 1, 1), dt.date(2025, 1, 2)), (2, None, dt.date(2025, 1, 2)),
+                                (3, dt.date(2025, 1, 1), dt.date(2027, 1, 1))], "k int, a date, b date")
+    out = {r.k: r for r in clean_dates(df, {"a": "a", "b": "b"}, AS_OF).collect()}
+    assert (out[1].a, out[1].a_key, out[1].a_fehlerhaft) == (None, 19000101, 1)
+    assert (out[2].a, out[2].a_key, out[2].a_fehlerhaft) == (None, None, 0)
+    assert (out[3].b, out[3].b_key, out[3].b_fehlerhaft, out[3].a_key) == (None, 19000101, 1, 20250101)
+    roll = rollup_by_day(df, "b", [], duration_days=("a", "b"), since=dt.date(2025, 1, 1)).collect()
+    assert {(r.datum, r.anzahl, r.durchschnitt_tage) for r in roll} == {
+        (dt.date(2025, 1, 2), 2, 9498.0), (dt.date(2027, 1, 1), 1, 730.0)}
