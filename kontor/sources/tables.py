@@ -1,8 +1,8 @@
-"""The input contract of the warehouse and the reader that enforces it.
+"""The input schema of the warehouse and the reader that enforces it.
 
 Each source table is read by name from a location (a folder of ``<name>.parquet``
-datasets) or from the session catalog, every contract column is cast to its
-contract type, and a missing table or column fails with an error naming it.
+datasets) or from the session catalog, every expected column is cast to its
+expected type, and a missing table or column fails with an error naming it.
 Extra columns are dropped, so later scans prune them.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Column types of the ten source tables, in contract order.
+# Column types of the ten source tables, in schema order.
 SOURCE_SCHEMAS: dict[str, tuple[tuple[str, str], ...]] = {
     "order_doc": (
         ("order_id", "bigint"), ("provider_id", "bigint"), ("customer_id", "bigint"),
@@ -51,8 +51,8 @@ OPS_SCHEMAS: dict[str, tuple[tuple[str, str], ...]] = {
 }
 
 
-class SourceContractError(ValueError):
-    """A source table or one of its contract columns is missing."""
+class SourceSchemaError(ValueError):
+    """A source table or one of its expected columns is missing."""
 
 
 def table_path(location: str, name: str) -> str:
@@ -61,7 +61,7 @@ def table_path(location: str, name: str) -> str:
 
 # Schemas found by the first read of each path in this process. Inferring a
 # Parquet schema runs a (small) Spark job; later reads of the same path reuse
-# the schema, which was already checked against the contract.
+# the schema, which was already checked against the expected columns.
 _SCHEMAS: dict[str, StructType] = {}
 
 
@@ -78,23 +78,23 @@ def read_raw(spark: SparkSession, location: str | None, name: str) -> DataFrame:
         _SCHEMAS[path] = df.schema
         return df
     except Exception as exc:  # the reader raises several exception types for a missing path
-        raise SourceContractError(f"source table {name!r} cannot be read: {exc}") from exc
+        raise SourceSchemaError(f"source table {name!r} cannot be read: {exc}") from exc
 
 
 def conform(df: DataFrame, name: str, schema: tuple[tuple[str, str], ...]) -> DataFrame:
-    """Cast the contract columns to their types; fail naming any missing column."""
+    """Cast the expected columns to their types; fail naming any missing column."""
     present = {c.lower(): c for c in df.columns}
     missing = [col for col, _ in schema if col not in present]
     if missing:
-        raise SourceContractError(f"source table {name!r} lacks column(s): {', '.join(missing)}")
+        raise SourceSchemaError(f"source table {name!r} lacks column(s): {', '.join(missing)}")
     return df.select(*[F.col(present[col]).cast(typ).alias(col) for col, typ in schema])
 
 
 def read_table(spark: SparkSession, location: str | None, name: str) -> DataFrame:
-    """A source or operations table, typed to its contract."""
+    """A source or operations table, typed to its schema."""
     schema = SOURCE_SCHEMAS.get(name) or OPS_SCHEMAS.get(name)
     if schema is None:
-        raise SourceContractError(f"no contract for table {name!r}")
+        raise SourceSchemaError(f"no schema for table {name!r}")
     return conform(read_raw(spark, location, name), name, schema)
 
 

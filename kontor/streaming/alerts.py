@@ -30,7 +30,7 @@ STATE_SCHEMA = "last_s long, max_line long"
 
 def stream_log(spark: SparkSession, location: str, name: str = "metrics_log",
                files_per_trigger: int | None = None) -> DataFrame:
-    """A table's parquet files as a stream with the contract schema, files taken in name order."""
+    """A table's parquet files as a stream with the expected schema, files taken in name order."""
     schema = ", ".join(f"{c} {t}" for c, t in OPS_SCHEMAS[name])
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
