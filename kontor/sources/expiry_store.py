@@ -96,16 +96,21 @@ def merge_expiry(previous: DataFrame, prev_as_of: dt.date, changed_ids: DataFram
 
     Changed and time-affected orders are recomputed from the sources (orders no
     longer eligible simply do not come back); every other stored row keeps its
-    values and gets its countdown re-derived for ``as_of``. Equals a full refresh
-    provided every data change is listed in ``changed_ids``.
+    values and gets its countdown re-derived for ``as_of``. Orders, lines and
+    appointments are narrowed to the touched orders by semi joins before any
+    aggregation, so the work follows the size of the change. Equals a full
+    refresh provided every data change is listed in ``changed_ids``.
     """
     touched = (changed_ids.select("order_id").unionByName(affected_orders(sources, prev_as_of, as_of, rules))
                .where(F.col("order_id").isNotNull()).distinct())
     keep = previous.join(touched, "order_id", "left_anti")
     days = F.datediff(F.col("expired_at"), F.lit(as_of))
     kept = keep.withColumn("days_until_expiry", days.cast("int")).withColumn("expiry_status", expiry_status(days, rules))
+    lines = sources.order_line.join(touched, "order_id", "left_semi")
     sub = sources.replace(order_doc=sources.order_doc.join(touched, "order_id", "left_semi"),
-                          order_line=sources.order_line.join(touched, "order_id", "left_semi"))
+                          order_line=lines,
+                          appointment=sources.appointment.join(lines.select("order_line_id"), "order_line_id",
+                                                               "left_semi"))
     orders = fact_order(sub.order_doc, sub.importfehler, as_of, rules)
     fresh = fact_expiry(orders, sub.order_line, sub.appointment, sub.counterparty, as_of, rules)
     return kept.select(*EXPIRY_COLUMNS).unionByName(fresh.select(*EXPIRY_COLUMNS))
