@@ -45,6 +45,8 @@ CASES = [
     ("alert_cooldown", ref.ALERT_COOLDOWN),
     ("refresh_expiry_store", ref.REFRESH_EXPIRY_STORE),
     ("write_appointments_by_year", ref.WRITE_APPOINTMENTS_BY_YEAR),
+    ("alert_cooldown_stream", ref.ALERT_COOLDOWN_STREAM),
+    ("metrics_alert_stream", ref.METRICS_ALERT_STREAM),
 ]
 
 PLAN_CASES = [
