@@ -82,12 +82,21 @@ def read_raw(spark: SparkSession, location: str | None, name: str) -> DataFrame:
 
 
 def conform(df: DataFrame, name: str, schema: tuple[tuple[str, str], ...]) -> DataFrame:
-    """Cast the expected columns to their types; fail naming any missing column."""
-    present = {c.lower(): c for c in df.columns}
-    missing = [col for col, _ in schema if col not in present]
+    """Cast the expected columns to their types; fail naming any missing column.
+
+    One ``selectExpr`` call builds the whole projection, and columns already
+    stored with the expected type are passed through uncast.
+    """
+    stored = {f.name.lower(): f for f in df.schema.fields}
+    missing = [col for col, _ in schema if col not in stored]
     if missing:
         raise SourceSchemaError(f"source table {name!r} lacks column(s): {', '.join(missing)}")
-    return df.select(*[F.col(present[col]).cast(typ).alias(col) for col, typ in schema])
+    exprs = []
+    for col, typ in schema:
+        field = stored[col]
+        same = field.dataType.simpleString() == typ
+        exprs.append(f"`{field.name}` AS `{col}`" if same else f"CAST(`{field.name}` AS {typ}) AS `{col}`")
+    return df.selectExpr(*exprs)
 
 
 def read_table(spark: SparkSession, location: str | None, name: str) -> DataFrame:
