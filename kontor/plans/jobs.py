@@ -107,13 +107,18 @@ def controlling_kpis(spark: SparkSession, location: str | None, as_of=None) -> D
 
 def kpi_dashboard(spark: SparkSession, location: str | None, as_of=None, now=None,
                   expiry_store: str | None = None) -> DataFrame:
-    """The one-row dashboard; reads expiry rows from ``expiry_store`` when it holds a version for ``as_of``."""
+    """The one-row dashboard.
+
+    Expiry rows come from ``expiry_store`` (default: the location's standing
+    store) when its newest version was computed for ``as_of``; otherwise the
+    expiry fact is computed live.
+    """
+    from kontor.session import default_store_path
+    from kontor.sources.expiry_store import read_expiry_for
     wh = Warehouse.open(spark, location, as_of, now)
-    if expiry_store is not None:
-        from kontor.sources.expiry_store import read_expiry_for
-        stored = read_expiry_for(spark, expiry_store, wh.as_of)
-        if stored is not None:
-            wh = wh.at(wh.as_of, expiry=stored)
+    stored = read_expiry_for(spark, expiry_store or default_store_path(spark, location), wh.as_of)
+    if stored is not None:
+        wh = wh.at(wh.as_of, expiry=stored)
     return wh.dashboard
 
 

@@ -12,7 +12,7 @@ from kontor.functions.calendar import holiday_calendar
 from kontor.plans.warehouse import Warehouse
 from kontor.sources import expiry_store
 from kontor.sources.history import HistoryStore, snapshot_row, upsert
-from kontor.session import new_run_dir
+from kontor.session import default_store_path, new_run_dir
 
 
 @dataclass(frozen=True)
@@ -41,9 +41,13 @@ def run_nightly(wh: Warehouse, store_path: str, history_path: str, months: int |
 
 def nightly_kpi_refresh(spark: SparkSession, location: str | None, as_of=None, now=None,
                         store_path: str | None = None, history_path: str | None = None) -> DataFrame:
-    """The nightly job; returns the history after the run (a fresh one unless ``history_path`` is given)."""
+    """The nightly job; returns the history after the run (a fresh one unless ``history_path`` is given).
+
+    The expiry store defaults to the location's standing store, which the
+    dashboard job reads.
+    """
     run = new_run_dir(spark, "nightly")
-    store_path = store_path or f"{run}/expiry_store"
+    store_path = store_path or default_store_path(spark, location)
     history_path = history_path or f"{run}/history"
     wh = Warehouse.open(spark, location, as_of, now)
     run_nightly(wh, store_path, history_path)

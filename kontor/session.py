@@ -74,3 +74,16 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder for one run of a job, unique per call, under the shared work folder."""
     return f"{work_root(spark).rstrip('/')}/kontor-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def default_store_path(spark: SparkSession, location: str | None, store: str = "expiry") -> str:
+    """The standing store of a warehouse location under the shared work folder.
+
+    The nightly job publishes there by default and the dashboard reads from
+    there, so an interactive dashboard for the refreshed date does not redo the
+    appointment aggregation.
+    """
+    import hashlib
+
+    tag = hashlib.sha1(str(location).encode()).hexdigest()[:12]
+    return f"{work_root(spark).rstrip('/')}/kontor-stores/{store}-{tag}"

@@ -142,3 +142,25 @@ def test_appointments_by_year_round_trip(spark, odd):
     out.createOrReplaceTempView("appointments_by_year")
     plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM appointments_by_year WHERE year = 2025").collect()[0][0]
     assert "PartitionFilters: [isnotnull(year" in plan and "= 2025)]" in plan
+
+
+def test_dashboard_reads_the_store_published_for_its_date(spark, sf0001):
+    from kontor.plans import nightly
+    from kontor.session import default_store_path
+    live = jobs.kpi_dashboard(spark, sf0001, AS_OF, NOW, expiry_store=new_run_dir(spark, "none") + "/s").collect()
+    nightly.nightly_kpi_refresh(spark, sf0001, AS_OF, NOW)
+    assert expiry_store.read_expiry_for(spark, default_store_path(spark, sf0001), AS_OF) is not None
+    assert jobs.kpi_dashboard(spark, sf0001, AS_OF, NOW).collect() == live
+
+
+def test_snapshot_twice_is_idempotent_and_bands_add_up(spark, sf001):
+    wh = Warehouse.open(spark, sf001, AS_OF, NOW)
+    c = wh.controlling.collect()[0]
+    bands = ("0_14", "15_30", "31_60", "61_90", "ueber_90")
+    assert sum(getattr(c, f"summe_{b}_tage") for b in bands) == c.c1_nettosumme_unbestaetigte_kr
+    assert sum(getattr(c, f"count_{b}_tage") for b in bands) == c.c2_count_unbestaetigte_kr
+    hist = HistoryStore(spark, new_run_dir(spark, "h") + "/h")
+    hist.snapshot(wh.dashboard, AS_OF, NOW)
+    once = _rows(hist.read())
+    hist.snapshot(wh.dashboard, AS_OF, NOW)
+    assert _rows(hist.read()) == once
