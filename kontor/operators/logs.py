@@ -86,7 +86,7 @@ def epoch_seconds(ts: Column) -> Column:
 
 
 def apply_cooldown(alerts: DataFrame, keys: list[str], cooldown: int, ts: str = "ts",
-                   order: str = "line_no") -> DataFrame:
+                   order: str = "line_no", bucket_seconds: int | None = None) -> DataFrame:
     """Alerts emitted under a per-key cooldown measured from the last *emitted* alert.
 
     Taking a key's alerts by ``ts`` (ties by ``order``): the first is emitted; a
@@ -94,22 +94,37 @@ def apply_cooldown(alerts: DataFrame, keys: list[str], cooldown: int, ts: str =
     emitted one. Suppressed alerts do not extend the window.
 
     An alert at least ``cooldown`` after its predecessor is always emitted,
-    whatever came before. The alerts are therefore first cut into segments at
-    such gaps (lag and running sum), and the sequential fold runs per
-    ``(key, segment)``, so a key's history never has to sit in one task; only
-    an uninterrupted alert storm forms one segment.
+    whatever came before, so it starts an independent segment. Finding those
+    gaps needs each alert's predecessor: it is looked up within time buckets
+    of ``bucket_seconds`` per key, and across bucket edges through a small
+    per-bucket table, so a key with a large share of all alerts is split by
+    time instead of being sorted in one task. The sequential fold then runs per
+    ``(key, segment)``; only an uninterrupted alert storm forms one segment.
     """
     if cooldown <= 0:
         return alerts
-    sec = epoch_seconds(F.col(ts))
-    w = Window.partitionBy(*keys).orderBy(F.col(ts), F.col(order))
-    staged = alerts.withColumn("__s", sec)
-    staged = staged.withColumn("__new", F.coalesce(F.col("__s") - F.lag("__s").over(w) >= cooldown, F.lit(True)))
-    staged = staged.withColumn("__seg", F.sum(F.col("__new").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    item = F.struct(F.col("__s").alias("s"), F.col(order).alias("o"), F.struct(*[c for c in alerts.columns]).alias("row"))
-    grouped = staged.groupBy(*keys, "__seg").agg(F.array_sort(F.collect_list(item)).alias("items"))
-    init = F.struct(F.lit(None).cast("long").alias("last"),
-                    F.array().cast(f"array<{grouped.schema['items'].dataType.elementType.simpleString()}>").alias("out"))
+    size = bucket_seconds or max(86400, cooldown * 24)
+    staged = (alerts.withColumn("__s", epoch_seconds(F.col(ts)))
+              .withColumn("__b", F.floor(F.col("__s") / size)))
+    in_bucket = Window.partitionBy(*keys, "__b").orderBy(F.col("__s"), F.col(order))
+    by_bucket = Window.partitionBy(*keys).orderBy("__b")
+    buckets = (staged.groupBy(*keys, "__b").agg(F.max("__s").alias("__last"))
+               .withColumn("__prev_last", F.lag("__last").over(by_bucket)))
+    prev = F.coalesce(F.lag("__s").over(in_bucket), F.col("__prev_last"))
+    flagged = (staged.join(buckets.select(*keys, "__b", "__prev_last"), [*keys, "__b"])
+               .withColumn("__new", prev.isNull() | (F.col("__s") - prev >= cooldown)))
+    anchor = F.when(F.col("__new"), F.struct(F.col("__s").alias("s"), F.col(order).alias("o")))
+    flagged = flagged.withColumn("__anchor", anchor).withColumn(
+        "__seen", F.last("__anchor", ignorenulls=True).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    carried = (flagged.groupBy(*keys, "__b").agg(F.max("__anchor").alias("__bucket_anchor"))
+               .withColumn("__carried", F.last("__bucket_anchor", ignorenulls=True)
+                           .over(by_bucket.rowsBetween(Window.unboundedPreceding, -1))))
+    segmented = (flagged.join(carried.select(*keys, "__b", "__carried"), [*keys, "__b"])
+                 .withColumn("__seg", F.coalesce(F.col("__seen"), F.col("__carried"))))
+    item = F.struct(F.col("__s").alias("s"), F.col(order).alias("o"), F.struct(*alerts.columns).alias("row"))
+    grouped = segmented.groupBy(*keys, "__seg").agg(F.array_sort(F.collect_list(item)).alias("items"))
+    item_type = grouped.schema["items"].dataType.elementType.simpleString()
+    init = F.struct(F.lit(None).cast("long").alias("last"), F.array().cast(f"array<{item_type}>").alias("out"))
     folded = F.aggregate(
         "items", init,
         lambda acc, x: F.when(acc["last"].isNull() | (x["s"] - acc["last"] >= cooldown),
