@@ -8,13 +8,19 @@ Every job takes ``(spark, location)``; ``location`` is a folder holding one
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.functions.calendar import with_working_day_offset, with_working_days_between
-from kontor.operators import kpis
+from kontor.operators import kpis, links, logs, quality, reports
 from kontor.plans.warehouse import Warehouse
-from kontor.sources.tables import load_sources, source_row_counts
+from kontor.session import default_store_path, new_run_dir
+from kontor.sources.expiry_store import read_expiry, read_expiry_for, refresh_expiry
+from kontor.sources.layout import write_events_by_year
+from kontor.sources.tables import load_sources, read_table, source_row_counts
+from kontor.streaming import alerts as alert_streams
 
 
 def load_sources_report(spark: SparkSession, location: str | None) -> DataFrame:
@@ -113,8 +119,6 @@ def kpi_dashboard(spark: SparkSession, location: str | None, as_of=None, now=Non
     store) when its newest version was computed for ``as_of``; otherwise the
     expiry fact is computed live.
     """
-    from kontor.session import default_store_path
-    from kontor.sources.expiry_store import read_expiry_for
     wh = Warehouse.open(spark, location, as_of, now)
     stored = read_expiry_for(spark, expiry_store or default_store_path(spark, location), wh.as_of)
     if stored is not None:
@@ -136,65 +140,53 @@ def last_working_day_value(spark: SparkSession, location: str | None, as_of=None
 def kpi_status(spark: SparkSession, location: str | None, as_of=None, now=None, measure: str = "s3_gesamt",
                warn: int = 500, critical: int = 1000) -> DataFrame:
     """Traffic light of a dashboard measure (default: total scan backlog against 500 and 1000)."""
-    from kontor.operators.reports import kpi_status as status
-    return status(Warehouse.open(spark, location, as_of, now).dashboard, measure, warn, critical)
+    return reports.kpi_status(Warehouse.open(spark, location, as_of, now).dashboard, measure, warn, critical)
 
 
 def kpi_long(spark: SparkSession, location: str | None, as_of=None, days: int = 365) -> DataFrame:
     """Daily intake and manual-sorting volume in long form over the last year."""
-    from kontor.operators.reports import kpi_long as long
     wh = Warehouse.open(spark, location, as_of)
-    return long(wh.sorting_daily, "intake_date", ["eingang", "sorting"], wh.as_of, days)
+    return reports.kpi_long(wh.sorting_daily, "intake_date", ["eingang", "sorting"], wh.as_of, days)
 
 
 def daily_order_rollup(spark: SparkSession, location: str | None, as_of=None, days: int = 90) -> DataFrame:
     """Per capture date and provider over the trailing ``days``: orders, mean processing days, invoiced."""
-    import datetime as dt
-
-    from kontor.operators.reports import daily_rollup
     wh = Warehouse.open(spark, location, as_of)
-    return daily_rollup(wh.orders, wh.as_of, wh.as_of - dt.timedelta(days=days))
+    return reports.daily_rollup(wh.orders, wh.as_of, wh.as_of - dt.timedelta(days=days))
 
 
 def provider_analysis(spark: SparkSession, location: str | None, as_of=None, now=None) -> DataFrame:
-    from kontor.operators.reports import provider_analysis as analysis
     wh = Warehouse.open(spark, location, as_of, now)
-    return analysis(wh.orders, wh.providers)
+    return reports.provider_analysis(wh.orders, wh.providers)
 
 
 def auto_processing_candidates(spark: SparkSession, location: str | None, as_of=None, now=None) -> DataFrame:
-    from kontor.operators.reports import auto_processing_candidates as candidates
     wh = Warehouse.open(spark, location, as_of, now)
-    return candidates(wh.orders, wh.providers, wh.rules)
+    return reports.auto_processing_candidates(wh.orders, wh.providers, wh.rules)
 
 
 def provider_workload(spark: SparkSession, location: str | None) -> DataFrame:
-    from kontor.operators.reports import provider_workload as workload
     wh = Warehouse.open(spark, location)
-    return workload(wh.sources.provider, wh.sources.order_doc)
+    return reports.provider_workload(wh.sources.provider, wh.sources.order_doc)
 
 
 def expiry_outlook(spark: SparkSession, location: str | None, as_of=None, days: int = 30) -> DataFrame:
-    from kontor.operators.reports import expiry_outlook as outlook
     wh = Warehouse.open(spark, location, as_of)
-    return outlook(wh.expiry, wh.as_of, days)
+    return reports.expiry_outlook(wh.expiry, wh.as_of, days)
 
 
 def check_ranges(spark: SparkSession, location: str | None, as_of=None, now=None) -> DataFrame:
     """Dashboard measures against their plausible inclusive ranges."""
-    from kontor.operators.quality import check_ranges as ranges
-    return ranges(Warehouse.open(spark, location, as_of, now).dashboard)
+    return quality.check_ranges(Warehouse.open(spark, location, as_of, now).dashboard)
 
 
 def _metrics_log(spark: SparkSession, location: str | None) -> DataFrame:
-    from kontor.sources.tables import read_table
     return read_table(spark, location, "metrics_log")
 
 
 def redact_logs(spark: SparkSession, location: str | None, mask_ips: bool = False, escape: bool = True) -> DataFrame:
     """Every host log line with credentials removed and markup escaped."""
-    from kontor.operators.logs import redact_logs as redact
-    return redact(_metrics_log(spark, location), "line", mask_ips, escape)
+    return logs.redact_logs(_metrics_log(spark, location), "line", mask_ips, escape)
 
 
 def redact_logs_masked_ips(spark: SparkSession, location: str | None) -> DataFrame:
@@ -203,60 +195,48 @@ def redact_logs_masked_ips(spark: SparkSession, location: str | None) -> DataFra
 
 
 def parse_metrics_log(spark: SparkSession, location: str | None) -> DataFrame:
-    from kontor.operators.logs import parse_metrics_log as parse
-    return parse(_metrics_log(spark, location))
+    return logs.parse_metrics_log(_metrics_log(spark, location))
 
 
 def metrics_quarantine(spark: SparkSession, location: str | None) -> DataFrame:
     """Host log lines that are not metric records, redacted."""
-    from kontor.operators.logs import quarantine_lines
-    return quarantine_lines(_metrics_log(spark, location)).select("host", "line_no", "line")
+    return logs.quarantine_lines(_metrics_log(spark, location)).select("host", "line_no", "line")
 
 
 def threshold_alerts(spark: SparkSession, location: str | None) -> DataFrame:
-    from kontor.operators.logs import parse_metrics_log as parse
-    from kontor.operators.logs import threshold_alerts as alerts
-    return alerts(parse(_metrics_log(spark, location)))
+    return logs.threshold_alerts(logs.parse_metrics_log(_metrics_log(spark, location)))
 
 
 def alert_cooldown(spark: SparkSession, location: str | None, cooldown: int = 3600) -> DataFrame:
     """ALERT-level threshold alerts per (host, alert key) after the cooldown."""
-    from kontor.operators.logs import apply_cooldown
     alerts = threshold_alerts(spark, location).where(F.col("level") == "ALERT")
-    return apply_cooldown(alerts, ["host", "alert_key"], cooldown).select("host", "alert_key", "ts", "line_no", "value")
+    return logs.apply_cooldown(alerts, ["host", "alert_key"], cooldown).select("host", "alert_key", "ts", "line_no", "value")
 
 
 def top_consumers(spark: SparkSession, location: str | None, metric: str = "CPU_LOAD", k: int = 10) -> DataFrame:
     """Per host, the ``k`` samples with the heaviest ``metric`` (default CPU load), ranked."""
-    from kontor.operators.logs import parse_metrics_log as parse
-    from kontor.operators.logs import top_consumers as top
-    samples = parse(_metrics_log(spark, location)).where((F.col("metric") == metric) & F.col("value").isNotNull())
-    return top(samples, ["host"], "value", k).select("host", "rank", "ts", "line_no", "metric", "value")
+    samples = logs.parse_metrics_log(_metrics_log(spark, location)).where((F.col("metric") == metric) & F.col("value").isNotNull())
+    return logs.top_consumers(samples, ["host"], "value", k).select("host", "rank", "ts", "line_no", "metric", "value")
 
 
 def _doc_files(spark: SparkSession, location: str | None) -> DataFrame:
-    from kontor.sources.tables import read_table
     return read_table(spark, location, "doc_files")
 
 
 def extract_links(spark: SparkSession, location: str | None) -> DataFrame:
-    from kontor.operators import links
     return links.extract_links(_doc_files(spark, location))
 
 
 def anchor_index(spark: SparkSession, location: str | None) -> DataFrame:
-    from kontor.operators import links
     return links.anchor_index(_doc_files(spark, location))
 
 
 def audit_links(spark: SparkSession, location: str | None) -> DataFrame:
-    from kontor.operators import links
     files = _doc_files(spark, location)
     return links.audit_links(links.extract_links(files), links.anchor_index(files), files)
 
 
 def link_summary(spark: SparkSession, location: str | None) -> DataFrame:
-    from kontor.operators import links
     files = _doc_files(spark, location)
     found = links.extract_links(files)
     return links.link_summary(links.audit_links(found, links.anchor_index(files), files), found)
@@ -268,8 +248,6 @@ def corpus_link_audit(spark: SparkSession, location: str | None, out_dir: str |
     The status row holds the number of broken links and ``ok`` (false when any
     link is broken), so a scheduler can fail the run on it.
     """
-    from kontor.operators import links
-    from kontor.session import new_run_dir
     out_dir = out_dir or new_run_dir(spark, "link-audit")
     files = _doc_files(spark, location)
     found = links.extract_links(files)
@@ -287,18 +265,14 @@ def corpus_link_audit(spark: SparkSession, location: str | None, out_dir: str |
 def refresh_expiry_store(spark: SparkSession, location: str | None, as_of=None,
                          store_path: str | None = None) -> DataFrame:
     """Recompute the expiry fact, publish it as the store's new version, return the store read back."""
-    from kontor.session import new_run_dir
-    from kontor.sources import expiry_store
     wh = Warehouse.open(spark, location, as_of)
     store_path = store_path or f"{new_run_dir(spark, 'expiry')}/store"
-    expiry_store.refresh_expiry(spark, wh.sources, store_path, wh.as_of, wh.rules)
-    return expiry_store.read_expiry(spark, store_path)[0]
+    refresh_expiry(spark, wh.sources, store_path, wh.as_of, wh.rules)
+    return read_expiry(spark, store_path)[0]
 
 
 def write_appointments_by_year(spark: SparkSession, location: str | None, path: str | None = None) -> DataFrame:
     """Lay out the appointments by year and return the written dataset read back."""
-    from kontor.session import new_run_dir
-    from kontor.sources.layout import write_events_by_year
     path = path or f"{new_run_dir(spark, 'appointments')}/by_year"
     write_events_by_year(Warehouse.open(spark, location).sources.appointment, path)
     return spark.read.parquet(path).select("event_id", "order_line_id", "datum", F.col("year").cast("int"))
@@ -307,23 +281,19 @@ def write_appointments_by_year(spark: SparkSession, location: str | None, path:
 def alert_cooldown_stream(spark: SparkSession, location: str, cooldown: int = 3600, run_dir: str | None = None,
                           files_per_trigger: int | None = None) -> DataFrame:
     """Run the cooldown stream over the host log to the end and return every emitted alert."""
-    from kontor.session import new_run_dir
-    from kontor.streaming import alerts
     run = run_dir or new_run_dir(spark, "alert-stream")
-    lines = alerts.stream_log(spark, location, files_per_trigger=files_per_trigger)
-    alerts.start_alert_stream(lines, f"{run}/alerts", f"{run}/checkpoints/alerts", cooldown).awaitTermination()
-    return alerts.read_batches(spark, f"{run}/alerts")
+    lines = alert_streams.stream_log(spark, location, files_per_trigger=files_per_trigger)
+    alert_streams.start_alert_stream(lines, f"{run}/alerts", f"{run}/checkpoints/alerts", cooldown).awaitTermination()
+    return alert_streams.read_batches(spark, f"{run}/alerts")
 
 
 def metrics_alert_stream(spark: SparkSession, location: str, cooldown: int = 3600, run_dir: str | None = None,
                          files_per_trigger: int | None = None) -> DataFrame:
     """Streaming monitor: alerts (returned) plus a redacted quarantine of non-metric lines."""
-    from kontor.session import new_run_dir
-    from kontor.streaming import alerts
     run = run_dir or new_run_dir(spark, "monitor")
-    lines = alerts.stream_log(spark, location, files_per_trigger=files_per_trigger)
-    q1 = alerts.start_alert_stream(lines, f"{run}/alerts", f"{run}/checkpoints/alerts", cooldown)
-    q2 = alerts.start_quarantine_stream(lines, f"{run}/quarantine", f"{run}/checkpoints/quarantine")
+    lines = alert_streams.stream_log(spark, location, files_per_trigger=files_per_trigger)
+    q1 = alert_streams.start_alert_stream(lines, f"{run}/alerts", f"{run}/checkpoints/alerts", cooldown)
+    q2 = alert_streams.start_quarantine_stream(lines, f"{run}/quarantine", f"{run}/checkpoints/quarantine")
     q1.awaitTermination()
     q2.awaitTermination()
-    return alerts.read_batches(spark, f"{run}/alerts")
+    return alert_streams.read_batches(spark, f"{run}/alerts")
