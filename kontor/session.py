@@ -15,7 +15,13 @@ NOW_CONF = "kontor.now"
 
 
 def build_session(master: str | None = None, app_name: str = "kontor", **conf: str) -> SparkSession:
-    """A session with adaptive execution on; on a cluster, leave ``master`` unset."""
+    """A session with adaptive execution on; on a cluster, leave ``master`` unset.
+
+    Constraint propagation is switched off: the dashboard combines dozens of
+    joins, aggregates and scalar subqueries, where inferring constraints costs
+    more planning time than it saves, and the jobs state their pushable
+    filters (raw date windows, key filters) explicitly.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -26,6 +32,7 @@ def build_session(master: str | None = None, app_name: str = "kontor", **conf: s
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
     }
     settings.update(conf)
     for key, value in settings.items():

@@ -26,4 +26,6 @@ def test_no_python_and_no_nested_loops(spark, sf0001, name):
 def test_expiry_scan_is_pruned_and_filtered(spark, sf0001):
     plan = _plan(spark, jobs.fact_expiry(spark, sf0001))
     line = next(ln for ln in plan.splitlines() if "appointment.parquet" in ln)
-    assert "PushedFilters: [IsNotNull(datum), GreaterThanOrEqual(datum" in line
+    pushed = line[line.index("PushedFilters:"):]
+    assert "GreaterThanOrEqual(datum" in pushed and "LessThanOrEqual(datum" in pushed
+    assert "ReadSchema: struct<event_id:bigint,order_line_id:bigint,datum:timestamp_ntz>" in line

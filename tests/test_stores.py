@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,7 +142,7 @@ def test_appointments_by_year_round_trip(spark, odd):
     # the year filter reaches the scan as a partition filter
     out.createOrReplaceTempView("appointments_by_year")
     plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM appointments_by_year WHERE year = 2025").collect()[0][0]
-    assert "PartitionFilters: [isnotnull(year" in plan and "= 2025)]" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*year#\d+ = 2025\)", plan), plan
 
 
 def test_dashboard_reads_the_store_published_for_its_date(spark, sf0001):
