@@ -130,8 +130,9 @@ def last_working_day_value(spark: SparkSession, location: str | None, as_of=None
     """Intake and manual-sorting volume on working day -1 (the documented last-working-day value)."""
     wh = Warehouse.open(spark, location, as_of)
     day = wh.calendar.where(F.col("working_days_relative_to_today") == -1).select("datum")
-    intake = wh.intake.groupBy(F.col("intake_date").alias("datum")).agg(F.sum("count_orders").alias("eingang"))
-    sorting = wh.sorting_daily.select(F.col("intake_date").alias("datum"), "sorting")
+    recent = wh.recent_intake.join(F.broadcast(day), F.col("intake_date") == F.col("datum"), "left_semi")
+    intake = recent.groupBy(F.col("intake_date").alias("datum")).agg(F.sum("count_orders").alias("eingang"))
+    sorting = wh.recent_sorting_daily.select(F.col("intake_date").alias("datum"), "sorting")
     return (F.broadcast(day).join(intake, "datum", "left").join(sorting, "datum", "left")
             .select("datum", F.coalesce("eingang", F.lit(0)).cast("bigint").alias("eingang"),
                     F.coalesce("sorting", F.lit(0)).cast("bigint").alias("sorting")))

@@ -81,14 +81,19 @@ class Warehouse:
         return kpis.intake_kpis(self.recent_sorting_daily, self.calendar, self.rules)
 
     @cached_property
-    def recent_sorting_daily(self) -> DataFrame:
-        """Sorting volume of intake dates in the 80 days before ``as_of``: enough for the
-        30-working-day intake series. Filtering the raw date (plausible there, so
-        equal to the cleaned one) lets the scan skip older row groups."""
+    def recent_intake(self) -> DataFrame:
+        """Cleansed intake batches with intake dates in the 80 days before ``as_of``, enough
+        for the 30-working-day intake series. Filtering the raw date (plausible there,
+        so equal to the cleaned one) lets the scan skip older row groups."""
         lo = self.as_of - dt.timedelta(days=80)
-        raw = self.sources.order_intake.where((F.col("intake_date") >= F.lit(lo)) & (F.col("intake_date") < F.lit(self.as_of)))
-        intake = facts.fact_order_intake(raw, self.as_of, self.rules)
-        return kpis.order_sorting_daily(intake, self.providers, self.sources.order_doc, self.rules)
+        raw = self.sources.order_intake.where((F.col("intake_date") >= F.lit(lo))
+                                              & (F.col("intake_date") < F.lit(self.as_of)))
+        return facts.fact_order_intake(raw, self.as_of, self.rules)
+
+    @cached_property
+    def recent_sorting_daily(self) -> DataFrame:
+        """Sorting volume of the recent intake dates (see :attr:`recent_intake`)."""
+        return kpis.order_sorting_daily(self.recent_intake, self.providers, self.sources.order_doc, self.rules)
 
     @cached_property
     def upcoming_capture_status(self) -> DataFrame:
