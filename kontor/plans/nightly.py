@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.functions.calendar import holiday_calendar
+from kontor.operators import facts
 from kontor.plans.warehouse import Warehouse
 from kontor.sources import expiry_store
 from kontor.sources.history import HistoryStore, snapshot_row, upsert
@@ -67,20 +68,30 @@ def dashboard_history_backfill(spark: SparkSession, location: str | None, from_d
                                history_path: str | None = None, chunk: int = 5) -> DataFrame:
     """Back-fill the history with the dashboard of every working day in ``[from_date, to_date]``.
 
-    Every day uses its own ``as_of`` for all date rules and the live expiry fact
-    for that day. Days are computed ``chunk`` at a time as one union plan and
-    upserted together, bounding both plan size and the number of jobs.
+    Every day uses its own ``as_of`` for all date rules. The appointments, the
+    largest input, are reduced once to per-order effective-day aggregates
+    written to the run folder; each day's expiry fact is derived from that
+    table. Days are computed ``chunk`` at a time as one union plan and upserted
+    together, bounding both plan size and the number of jobs.
     """
     base = Warehouse.open(spark, location, to_date, now)
     end = base.as_of
     start = dt.date.fromisoformat(str(from_date)) if from_date else end - dt.timedelta(days=14)
-    history = HistoryStore(spark, history_path or f"{new_run_dir(spark, 'backfill')}/history")
+    run = new_run_dir(spark, "backfill")
+    history = HistoryStore(spark, history_path or f"{run}/history")
     days = working_days_in(spark, start, end)
+    if not days:
+        return history.read()
+    s = base.sources
+    facts.appointment_days(s.order_line, s.appointment, days[-1], base.rules).write.parquet(f"{run}/appointment_days")
+    reduced = spark.read.parquet(f"{run}/appointment_days")
     for i in range(0, len(days), chunk):
         rows = None
         for d in days[i:i + chunk]:
-            row = snapshot_row(base.at(d).dashboard, base.now)
+            wh = base.at(d)
+            expiry = facts.fact_expiry_from_last(wh.orders, facts.last_appointments_as_of(reduced, d),
+                                                 s.counterparty, d, wh.rules)
+            row = snapshot_row(wh.at(d, expiry=expiry).dashboard, base.now)
             rows = row if rows is None else rows.unionByName(row)
-        if rows is not None:
-            history.write(upsert(history.read(), rows, base.now), note="backfill")
+        history.write(upsert(history.read(), rows, base.now), note="backfill")
     return history.read()

@@ -165,3 +165,20 @@ def test_snapshot_twice_is_idempotent_and_bands_add_up(spark, sf001):
     once = _rows(hist.read())
     hist.snapshot(wh.dashboard, AS_OF, NOW)
     assert _rows(hist.read()) == once
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_effective_day_reduction_equals_live_expiry(spark, request, which):
+    from kontor.operators import facts
+    location = request.getfixturevalue(which)
+    wh = Warehouse.open(spark, location, AS_OF, NOW)
+    s = wh.sources
+    reduced = facts.appointment_days(s.order_line, s.appointment, AS_OF)
+    for d in (AS_OF, AS_OF - dt.timedelta(days=1), dt.date(2025, 11, 3)):
+        at = wh.at(d)
+        derived = facts.fact_expiry_from_last(at.orders, facts.last_appointments_as_of(reduced, d), s.counterparty, d)
+        ids = facts.fact_order(s.order_doc, s.importfehler.where(F.lit(False)), d)
+        live = facts.fact_expiry(ids, s.order_line, s.appointment, s.counterparty, d)
+        again = facts.fact_expiry_from_last(ids, facts.last_appointments_as_of(reduced, d), s.counterparty, d)
+        assert _rows(derived) == _rows(at.live_expiry)
+        assert _rows(again) == _rows(live) and _rows(live)
