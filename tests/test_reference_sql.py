@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from kontor.plans import jobs, nightly, validate
+from kontor.plans import jobs, nightly, validate, views
 from kontor.plans import reference_sql as ref
 from tests.conftest import assert_same_rows, duck
 
@@ -47,9 +47,12 @@ CASES = [
     ("write_appointments_by_year", ref.WRITE_APPOINTMENTS_BY_YEAR),
     ("alert_cooldown_stream", ref.ALERT_COOLDOWN_STREAM),
     ("metrics_alert_stream", ref.METRICS_ALERT_STREAM),
+    ("top_consumers", ref.TOP_CONSUMERS),
+    ("anchor_index", ref.ANCHOR_INDEX),
 ]
 
 PLAN_CASES = [
+    (views.register_sql_views, ref.REGISTER_SQL_VIEWS),
     (nightly.nightly_kpi_refresh, ref.NIGHTLY_KPI_REFRESH),
     (validate.validate_warehouse, ref.VALIDATE_WAREHOUSE),
 ]
