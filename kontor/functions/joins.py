@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is broadcast after a size check.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    Meant for reference-table sides (providers, retail counterparties) joined
+    to large facts: broadcasting them spares the large side a shuffle, which
+    adaptive execution could only avoid after both shuffles had run. The check
+    counts at most ``max_rows + 1`` rows, so it stays cheap whatever the size;
+    beyond the bound the join stays a regular shuffle join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

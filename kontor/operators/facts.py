@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kontor.functions.dates import cleaned, date_key, faulty
+from kontor.functions.joins import broadcast_if_small
 from kontor.rules import CRITICAL, DEFAULT_RULES, EXPIRED, IMPORT_TYPE_LABELS, UNCRITICAL, WARNING, WATCH, Rules
 
 EXPIRY_COLUMNS = (
@@ -144,7 +145,7 @@ def retail_filter(orders: DataFrame, counterparty: DataFrame, rules: Rules = DEF
     """Orders whose counterparty is NULL or not of the retail class (exact match), NOT IN semantics."""
     retail = counterparty.where(F.col("account_class") == rules.retail_class)
     keys, any_null = not_in_keys(F.col("counterparty_id"), retail, "counterparty_id")
-    kept = orders.join(keys, "counterparty_id", "left_anti")
+    kept = orders.join(broadcast_if_small(keys), "counterparty_id", "left_anti")
     return kept.where(F.col("counterparty_id").isNull() | ~any_null)
 
 
