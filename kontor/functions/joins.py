@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,5 +20,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     counts at most ``max_rows + 1`` rows, so it stays cheap whatever the size;
     beyond the bound the join stays a regular shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (max_rows,)
+    seen = _CHECKED.get(df)
+    if seen is None or key not in seen:
+        seen = _CHECKED.setdefault(df, {})
+        seen[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if seen[key] else df
+
+
+# Outcome of the size check per DataFrame object, so a dimension joined in
+# several places of one job is counted once.
+_CHECKED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()

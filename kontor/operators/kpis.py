@@ -51,7 +51,7 @@ def electronic_order_keys(order_doc: DataFrame, rules: Rules = DEFAULT_RULES) ->
 def _intake_with_provider(intake_fact: DataFrame, providers: DataFrame) -> DataFrame:
     cols = ["provider_id", "is_sentinel", "service_type_id", "source_system_id", "has_source_system",
             "do_not_capture_flag", "must_be_manually_sorted", "sorting_category", "customer_no", "company_name"]
-    return intake_fact.join(broadcast_if_small(providers.select(*cols)), "provider_id")
+    return intake_fact.join(broadcast_if_small(providers).select(*cols), "provider_id")
 
 
 def order_sorting_daily(intake_fact: DataFrame, providers: DataFrame, order_doc: DataFrame,
@@ -239,7 +239,7 @@ def expiring_without_invoice(expiry: DataFrame, providers: DataFrame, as_of: dt.
     ref = F.lit(as_of)
     rows = expiry_base(expiry).where((F.col("expired_at") > ref) & (F.col("expired_at") <= F.last_day(ref))
                                      & (F.col("ohne_insurer_invoice") == 1))
-    return (rows.join(broadcast_if_small(providers.select("provider_id", "company_name")), "provider_id", "left")
+    return (rows.join(broadcast_if_small(providers).select("provider_id", "company_name"), "provider_id", "left")
             .select("order_id", "provider_id", "company_name", "expired_at", "days_until_expiry"))
 
 

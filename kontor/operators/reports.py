@@ -80,7 +80,7 @@ def provider_analysis(orders: DataFrame, providers: DataFrame) -> DataFrame:
 def auto_processing_candidates(orders: DataFrame, providers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each order of a known provider labelled by the first rule that excludes automatic processing."""
     joined = orders.select("order_id", "provider_id", "import_type").join(
-        broadcast_if_small(providers.select("provider_id", "service_type_id", "has_source_system")), "provider_id")
+        broadcast_if_small(providers).select("provider_id", "service_type_id", "has_source_system"), "provider_id")
     status = (F.when(F.col("service_type_id").isin(*rules.automatic_service_types), F.lit("ServiceType ausgeschlossen"))
               .when(F.col("has_source_system") == 1, F.lit("SourceSystem vorhanden"))
               .when(F.col("import_type").isin(*rules.electronic_import_types), F.lit("Bereits elektronisch"))
