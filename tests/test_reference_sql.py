@@ -49,6 +49,7 @@ CASES = [
     ("metrics_alert_stream", ref.METRICS_ALERT_STREAM),
     ("top_consumers", ref.TOP_CONSUMERS),
     ("anchor_index", ref.ANCHOR_INDEX),
+    ("extract_links", ref.EXTRACT_LINKS),
 ]
 
 PLAN_CASES = [
