@@ -50,6 +50,9 @@ CASES = [
     ("top_consumers", ref.TOP_CONSUMERS),
     ("anchor_index", ref.ANCHOR_INDEX),
     ("extract_links", ref.EXTRACT_LINKS),
+    ("audit_links", ref.AUDIT_LINKS),
+    ("link_summary", ref.LINK_SUMMARY),
+    ("corpus_link_audit", ref.CORPUS_LINK_AUDIT),
 ]
 
 PLAN_CASES = [
