@@ -23,7 +23,7 @@ from kontor.llm.storage import saved
 #: Sets above this size have too many subsets to be light at any price.
 LARGEST_LIGHT = 12
 BUCKET_CHUNKS = 2
-SETS = "doc_id long, n_shingles long, content long, grams array<long>, rare array<long>, scan_cost long"
+SETS = "doc_id long, n_shingles long, own long, content long, grams array<long>, rare array<long>, scan_cost long"
 
 
 def shared_at_least(size: int) -> int:
@@ -53,16 +53,16 @@ def _select(docs: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
         for at, grams in enumerate(shingle_sets(block_words(data, offsets)), first):
             found = exchange.look_up(_key(grams, buckets), known, totals, 1)
             need, size = shared_at_least(len(grams)), len(grams)
-            if not size or (found > 1).sum() < need:
-                rows.append((at, size, None, None, None, None))
+            own = int((found == 1).sum())
+            if not size or size - own < need:
+                rows.append((at, size, own, None, None, None, None))
                 continue
-            order = np.lexsort((grams, found))[: size - need + 1]
-            order = order[found[order] > 1]
+            order = np.lexsort((grams, found))[own : size - need + 1]
             content = int(mix(grams).sum(dtype=np.uint64).astype(np.int64))
-            rows.append((at, size, content, grams.view(np.int64), grams[order].view(np.int64), int(found[order].sum())))
-    at, *columns = zip(*rows, strict=True) if rows else [[]] * 6
-    types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64()]
-    names = ["n_shingles", "content", "grams", "rare", "scan_cost"]
+            rows.append((at, size, own, content, grams.view(np.int64), grams[order].view(np.int64), int(found[order].sum())))
+    at, *columns = zip(*rows, strict=True) if rows else [[]] * 7
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64()]
+    names = ["n_shingles", "own", "content", "grams", "rare", "scan_cost"]
     arrays = {name: pa.array(list(column), kind) for name, column, kind in zip(names, columns, types, strict=True)}
     return pa.table({"doc_id": docs["doc_id"].take(pa.array(at, pa.int64()))} | arrays)
 
@@ -125,7 +125,12 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _comparable() -> Column:
-    return F.expr("4 * least(size_a, size_b) >= 3 * greatest(size_a, size_b)")
+    """Whether two sets whose first common shingle is this one still have enough left to share.
+
+    `left` counts a set's shingles from this one on, rarest first. A linked pair passes in the list
+    of its first common shingle; sets that share one long passage and little else don't.
+    """
+    return F.expr("7 * least(left_a, left_b) >= 3 * (size_a + size_b)")
 
 
 def jaccard_components(docs: DataFrame) -> DataFrame:
@@ -145,13 +150,15 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     copies = saved(copies)
     sets = table.filter("content is not null").join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     boundary = light_boundary(sets)
-    heavy = sets.filter(F.col("n_shingles") >= shared_at_least(boundary + 1)).select(F.explode("rare").alias("key"), F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"), F.lit(False).alias("light"))
+    heavy = sets.filter(F.col("n_shingles") >= shared_at_least(boundary + 1)).select("doc_id", "n_shingles", "own", F.posexplode("rare"))
+    heavy = heavy.select(F.col("col").alias("key"), F.lit(False).alias("light"), F.struct(F.expr("own / n_shingles").alias("share"), F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"), F.expr("n_shingles - own - pos").alias("left")).alias("set"))
     small = sets.filter(F.col("n_shingles") <= boundary)
-    light = small.select("doc_id", "grams").mapInArrow(_subsets, "key long, doc long").join(small.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size")), "doc").select("key", "doc", "size", F.lit(True).alias("light"))
+    light = small.select("doc_id", "grams").mapInArrow(_subsets, "key long, doc long").join(small.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size")), "doc")
+    light = light.select("key", F.lit(True).alias("light"), F.struct(F.lit(0.0).alias("share"), "doc", "size", F.col("size").alias("left")).alias("set"))
     lists = heavy.union(light) if boundary else heavy
-    leaders = lists.groupBy("key", "light").agg(F.min(F.struct("doc", "size")).alias("lead"), F.count("*").alias("n")).filter("n > 1").select("key", "light", "lead")
-    lists = saved(lists.join(leaders, ["key", "light"]))
-    led = lists.select(F.col("lead.doc").alias("a"), F.col("doc").alias("b"), F.col("lead.size").alias("size_a"), F.col("size").alias("size_b"))
+    leaders = lists.groupBy("key", "light").agg(F.min("set").alias("lead"), F.count("*").alias("n")).filter("n > 1").select("key", "light", "lead")
+    lists = saved(lists.join(leaders, ["key", "light"]).select("key", "light", F.col("lead.doc").alias("leader"), F.col("lead.size").alias("size_a"), F.col("lead.left").alias("left_a"), "set.*"))
+    led = lists.withColumnsRenamed({"leader": "a", "doc": "b", "size": "size_b", "left": "left_b"})
     links = saved(_verified(led.filter("a <> b").filter(_comparable()).select("a", "b").distinct(), sets))
     groups = connected_components(links)
     links = links.union(_verified(_apart(lists, groups), sets))
@@ -164,11 +171,11 @@ def _apart(lists: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of a list that lie in different components, none of them the list's leader."""
     groups = groups.select(F.col("node").alias("doc"), "component")
     lead = groups.select(F.col("doc").alias("leader"), F.col("component").alias("lead_component"))
-    placed = lists.withColumn("leader", F.col("lead.doc")).filter("doc <> leader").join(groups, "doc", "left").join(lead, "leader", "left")
-    placed = placed.select("key", "light", "doc", "size", F.coalesce("component", "doc").alias("component"), F.coalesce("lead_component", "leader").alias("lead_component"))
-    outside = placed.filter("component <> lead_component").select("key", "light", F.col("doc").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("component_a"))
-    rest = placed.select("key", "light", F.col("doc").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("component_b"))
-    pairs = outside.join(rest, ["key", "light"]).filter("a <> b and component_a <> component_b").filter(_comparable())
+    placed = lists.filter("doc <> leader").join(groups, "doc", "left").join(lead, "leader", "left")
+    placed = placed.select("key", "light", "doc", "size", "left", F.coalesce("component", "doc").alias("component"), F.coalesce("lead_component", "leader").alias("lead_component"))
+    outside = placed.filter("component <> lead_component").select("key", "light", *(F.col(c).alias(f"{c}_a") for c in ("doc", "size", "left", "component")))
+    rest = placed.select("key", "light", *(F.col(c).alias(f"{c}_b") for c in ("doc", "size", "left", "component")))
+    pairs = outside.join(rest, ["key", "light"]).filter("component_a <> component_b").filter(_comparable()).withColumnsRenamed({"doc_a": "a", "doc_b": "b"})
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
