@@ -1,0 +1,111 @@
+"""Credentials in texts, told from examples by who else has them.
+
+A key that stands in texts of many owners was copied from a manual; one that a single owner has looks
+live. The scan finds candidates by pattern, counts the distinct owners of each value over the whole
+corpus, and marks every candidate as live or as an example. All of it runs as SQL functions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kontor.llm.storage import saved
+
+#: Kind, pattern, group that holds the value, fewest characters of the value.
+PATTERNS = {
+    "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    "access": (r"AKIA[A-Z0-9]+", 0, 18),
+    "hex": (r"[0-9a-f]{16,}", 0, 16),
+    "opaque": (r"[A-Za-z0-9_-]{24,}", 0, 24),
+}
+BASE_KINDS = ("assign", "access", "hex")
+#: A value that at least so many owners have is an example.
+EXAMPLE_OWNERS = 3
+REPLACEMENT = "[secret]"
+
+
+def matches(text: Column, kind: str) -> Column:
+    """The pattern's matches with their places: array of (start, kind, end, value), in code points.
+
+    What lies between the matches comes from splitting by the same pattern; running sums of both
+    lengths give each place.
+    """
+    pattern, group, least = PATTERNS[kind]
+    regex = F.lit(pattern)
+    found = F.arrays_zip(
+        F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
+        F.regexp_extract_all(text, regex, F.lit(0)).alias("hit"),
+        F.regexp_extract_all(text, regex, F.lit(group)).alias("value"),
+    )
+    empty = F.array().cast("array<struct<start:int,kind:string,end:int,value:string>>")
+    placed = F.aggregate(
+        F.filter(found, lambda f: f["hit"].isNotNull()),
+        F.struct(F.lit(0).alias("at"), empty.alias("spans")),
+        lambda done, f: F.struct(
+            (done["at"] + f["gap"] + F.length(f["hit"])).alias("at"),
+            F.when(F.length(f["value"]) < least, done["spans"]).otherwise(F.array_append(done["spans"], _span(done["at"] + f["gap"], kind, f))).alias("spans"),
+        ),
+        lambda done: done["spans"],
+    )
+    return F.when(text.rlike(pattern), placed).otherwise(empty)
+
+
+def _span(start: Column, kind: str, found: Column) -> Column:
+    return F.struct(start.alias("start"), F.lit(kind).alias("kind"), (start + F.length(found["hit"])).alias("end"), found["value"].alias("value"))
+
+
+def _opaque(spans: Column) -> Column:
+    """Of the long words, those that mix digits, upper and lower case, as random keys do."""
+    return F.filter(spans, lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Z]") & s["value"].rlike("[a-z]"))
+
+
+def find_secrets(docs: DataFrame) -> DataFrame:
+    """Candidates and verdicts for each of (doc_id, text, source): (doc_id, spans).
+
+    spans is an array of (start, kind, end, value, live), ordered by start and then kind: assign,
+    access, hex, opaque. live says that fewer than EXAMPLE_OWNERS distinct sources have the value; a
+    null source counts as one owner. A null or empty text has no spans. Rows that share a doc_id
+    return one row each. Extra columns are ignored.
+    """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    rank = {kind: i for i, kind in enumerate(PATTERNS)}
+    every = F.concat(*(matches(text, kind) for kind in BASE_KINDS), _opaque(matches(text, "opaque")))
+    order = F.create_map(*(F.lit(x) for pair in rank.items() for x in pair))
+    ranked = F.array_sort(F.transform(every, lambda s: F.struct(s["start"].alias("start"), order[s["kind"]].alias("rank"), s["kind"].alias("kind"), s["end"].alias("end"), s["value"].alias("value"))))
+    found = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("owner"), ranked.alias("spans")))
+    values = found.select("doc_id", "owner", F.explode("spans").alias("span")).select("doc_id", "owner", F.col("span.value").alias("value"))
+    examples = values.select(F.xxhash64("value").alias("value"), "owner").distinct().groupBy("value").count().filter(F.col("count") >= EXAMPLE_OWNERS).select("value")
+    copied = values.select("doc_id", F.xxhash64("value").alias("value")).distinct().join(examples, "value").groupBy("doc_id").agg(F.collect_set("value").alias("copied"))
+    known = F.coalesce("copied", F.array().cast("array<long>"))
+    judged = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), s["value"].alias("value"), (~F.array_contains(known, F.xxhash64(s["value"]))).alias("live")))
+    return found.join(copied, "doc_id", "left").select("doc_id", judged.alias("spans"))
+
+
+def written(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def mask_secrets(docs: DataFrame) -> DataFrame:
+    """Replace every live credential in the texts of a document table, and leave examples and the rest."""
+    live = F.filter("spans", lambda s: s["live"])
+    values = F.array_sort(F.array_distinct(F.transform(live, lambda s: s["value"])), lambda a, b: F.length(b) - F.length(a))
+    found = find_secrets(docs).select("doc_id", values.alias("secret_values")).filter(F.size("secret_values") > 0).dropDuplicates(["doc_id"])
+    clean = F.aggregate("secret_values", F.col("text"), lambda text, value: F.replace(text, value, F.lit(REPLACEMENT)))
+    masked = docs.join(found, "doc_id", "left").withColumn("text", F.when(F.col("secret_values").isNull(), F.col("text")).otherwise(clean))
+    return masked.select(docs.columns)
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Credentials in the whole document table."""
+    found = find_secrets(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(written(base), 256).alias("base_sha256"),
+        written(F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS) | s["live"])).alias("spans"),
+        F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),
+    )
