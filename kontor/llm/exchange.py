@@ -7,8 +7,6 @@ asked. A key found in a third of all texts thus costs one entry for each chunk,
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,32 +40,30 @@ def send(chunk: int, keys: np.ndarray, counts: np.ndarray, bucket: np.ndarray) -
     )
 
 
-def _adder(dtype: str, least: int) -> Callable[[pa.Table], pa.Table]:
-    def add(sent: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(k, dtype) for k in sent["keys"].to_pylist()]
-        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in sent["counts"].to_pylist()])
-        _, place = np.unique(np.concatenate(parts), return_inverse=True)
-        totals = np.bincount(place, counts).astype(np.int64)[place]
-        out, at = [], 0
-        for keys in parts:
-            own = totals[at : at + len(keys)]
-            at += len(keys)
-            out.append((keys[own >= least].tobytes(), own[own >= least].tobytes()))
-        return pa.table(
-            {
-                "chunk": sent["chunk"],
-                "bucket": sent["bucket"],
-                "keys": pa.array([k for k, _ in out], pa.binary()),
-                "totals": pa.array([t for _, t in out], pa.binary()),
-            }
-        )
-
-    return add
+def add_up(sent: pa.Table, dtype: str, least: int) -> pa.Table:
+    """Answer the chunks that sent one bucket's keys with the totals that reach `least`."""
+    parts = [np.frombuffer(k, dtype) for k in sent["keys"].to_pylist()]
+    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in sent["counts"].to_pylist()])
+    _, place = np.unique(np.concatenate(parts), return_inverse=True)
+    totals = np.bincount(place, counts).astype(np.int64)[place]
+    out, at = [], 0
+    for keys in parts:
+        own = totals[at : at + len(keys)]
+        at += len(keys)
+        out.append((keys[own >= least].tobytes(), own[own >= least].tobytes()))
+    return pa.table(
+        {
+            "chunk": sent["chunk"],
+            "bucket": sent["bucket"],
+            "keys": pa.array([k for k, _ in out], pa.binary()),
+            "totals": pa.array([t for _, t in out], pa.binary()),
+        }
+    )
 
 
 def totals(sent: DataFrame, dtype: str = "uint64", least: int = 2) -> DataFrame:
     """Answer each chunk with the corpus-wide totals of its keys that reach `least`."""
-    return sent.groupBy("bucket").applyInArrow(_adder(dtype, least), ANSWERS).filter(F.octet_length("keys") > 0)
+    return sent.groupBy("bucket").applyInArrow(lambda sent: add_up(sent, dtype, least), ANSWERS).filter(F.octet_length("keys") > 0)
 
 
 def answered(answers: pa.Table, dtype: str = "uint64") -> tuple[np.ndarray, np.ndarray]:

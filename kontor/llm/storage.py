@@ -4,21 +4,27 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """Compute a DataFrame once into reliable shared storage and cut its lineage.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's spark.checkpoint.dir.
 
-    The folder is the session's spark.checkpoint.dir. Only a local session without that setting
-    gets a temporary folder, since there every task runs on this machine.
+    Only a local session without that setting gets a temporary folder, since there every task runs on
+    this machine.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None:
             if not context.master.startswith("local[") and context.master != "local":
                 raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
             folder = tempfile.mkdtemp(prefix="kontor-")
         context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once into shared storage and cut its lineage; it survives lost machines."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
