@@ -27,9 +27,14 @@ DISCOUNT = 0.6
 #: How many words of a text weigh as much as what the corpus says.
 PRIOR_WORDS = 150
 #: Longest piece in bytes.
-LONGEST_PIECE = 8
+LONGEST_PIECE = 6
+#: Words seen so often in training are taken as whole words alone; the lattice would add next to nothing.
+WELL_KNOWN = 20
+#: Chunks whose use of pieces is added up at a time.
+ADDED_CHUNKS = 32
 SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, known_log double, score double"
-STATISTICS = -1
+#: Numbers of rows that hold sums instead of a chunk's answers: words and tokens, and the use of pieces.
+STATISTICS, PIECE_USE = -1, -2
 
 
 class Pieces(NamedTuple):
@@ -116,12 +121,18 @@ def _train_words(docs: pa.Table, pieces: Pieces, buckets: int) -> tuple[pa.Table
 
 def _send(docs: pa.Table, pieces: Pieces, buckets: int) -> pa.Table:
     sent, used = _train_words(docs, pieces, buckets)
-    extra = pa.table({"bucket": pa.array([STATISTICS], pa.int32()), "chunk": sent["chunk"].slice(0, 1) if len(sent) else pa.array([0], pa.int64()), "keys": pa.array([used.tobytes()]), "counts": pa.array([b""])})
+    extra = pa.table({"bucket": pa.array([-1 - docs["chunk"][0].as_py() // ADDED_CHUNKS], pa.int32()), "chunk": pa.array([PIECE_USE], pa.int64()), "keys": pa.array([used.tobytes()]), "counts": pa.array([b""])})
     return pa.concat_tables([sent, extra.cast(sent.schema)])
 
 
 def _add(sent: pa.Table) -> pa.Table:
-    """Corpus-wide training counts for every chunk, and for each bucket how many words and tokens it holds."""
+    """Corpus-wide training counts for every chunk, and for each bucket how many words and tokens it holds.
+
+    Buckets below 0 hold the use of pieces in up to ADDED_CHUNKS chunks.
+    """
+    if sent["bucket"][0].as_py() < 0:
+        used = np.sum([np.frombuffer(k, float) for k in sent["keys"].to_pylist()], axis=0)
+        return pa.table({"chunk": sent["chunk"].slice(0, 1), "bucket": sent["bucket"].slice(0, 1), "keys": pa.array([used.tobytes()]), "totals": pa.array([b""])})
     keys = np.concatenate([np.frombuffer(k, np.uint64) for k in sent["keys"].to_pylist()])
     counts = np.concatenate([np.frombuffer(c, np.uint32) for c in sent["counts"].to_pylist()])
     known = np.unique(keys[counts > 0])
@@ -138,7 +149,8 @@ def _score(docs: pa.Table, answers: pa.Table, pieces: Pieces, tokens: int, disti
         words = block_words(data, offsets)
         _, at, place = np.unique(words.hashes, return_index=True, return_inverse=True)
         count = exchange.look_up(words.hashes[at], known, totals, 0)
-        new = word_lattices(prefix_hashes(LOWER[data]), words.start[at], words.end[at], pieces)[0] + left
+        new, rare = np.full(len(at), -np.inf), count < WELL_KNOWN
+        new[rare] = word_lattices(prefix_hashes(LOWER[data]), words.start[at[rare]], words.end[at[rare]], pieces)[0] + left
         with np.errstate(divide="ignore"):
             log = np.logaddexp(np.log(np.maximum(count - DISCOUNT, 0) / max(tokens, 1)), new)
         low, high = words.bounds[:-1], words.bounds[1:]
@@ -182,30 +194,30 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_dir: str | None = N
     chunked, chunks = exchange.with_chunks(docs)
     texts = docs.filter("not held_out").count()
     pieces = read_pieces(tokenizer_dir)
-    sent = saved(chunked.groupBy("chunk").applyInArrow(lambda docs: _send(docs, pieces, chunks), exchange.SENT))
-    answers = saved(sent.filter(F.col("bucket") != STATISTICS).groupBy("bucket").applyInArrow(_add, exchange.ANSWERS).filter(F.octet_length("keys") > 0))
-    pieces = _learned(sent.filter(F.col("bucket") == STATISTICS), pieces)
+    first = pieces
+    sent = chunked.groupBy("chunk").applyInArrow(lambda docs: _send(docs, first, chunks), exchange.SENT)
+    answers = saved(sent.groupBy("bucket").applyInArrow(_add, exchange.ANSWERS).filter(F.octet_length("keys") > 0))
+    pieces = _learned(answers.filter(F.col("chunk") == PIECE_USE), pieces)
     totals = [np.frombuffer(r["totals"], np.int64) for r in answers.filter(F.col("chunk") == STATISTICS).select("totals").collect()]
     distinct, tokens = np.sum(totals, axis=0).tolist() if totals else (0, 0)
     tokens, distinct = tokens + texts, distinct + (texts > 0)
-    both = chunked.groupBy("chunk").cogroup(answers.filter(F.col("chunk") != STATISTICS).groupBy("chunk"))
+    both = chunked.groupBy("chunk").cogroup(answers.filter(F.col("chunk") >= 0).groupBy("chunk"))
     scored = both.applyInArrow(lambda docs, answers: _score(docs, answers, pieces, tokens, distinct, texts), SCORED)
     base = F.col("known_log") - F.col("n_tokens") * F.log10(F.lit(tokens + 0.5 * (distinct + 1)))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
 
 
-def _learned(statistics: DataFrame, pieces: Pieces) -> Pieces:
-    """Piece probabilities from their expected use; chunks are added up in tasks, a few dozen at a time."""
+def _learned(use: DataFrame, pieces: Pieces) -> Pieces:
+    """Piece probabilities from their expected use, which tasks add up until a few rows are left."""
 
     def add(rows: pa.Table) -> pa.Table:
-        return pa.table({"used": pa.array([np.sum([np.frombuffer(k, float) for k in rows["keys"].to_pylist()], axis=0).tobytes()])})
-
-    width = 32
-    groups = 1 + statistics.count() // width
-    while groups > 1:
-        statistics = statistics.groupBy(F.pmod(F.xxhash64("keys"), F.lit(groups))).applyInArrow(add, "used binary").withColumnRenamed("used", "keys")
-        groups = groups // width
-    used = np.sum([np.frombuffer(r["keys"], float) for r in statistics.select("keys").collect()] or [np.zeros(len(pieces.hashes) + 1)], axis=0)
+        return pa.table({"keys": pa.array([np.sum([np.frombuffer(k, float) for k in rows["keys"].to_pylist()], axis=0).tobytes()])})
+
+    use, groups = use.select("keys"), use.count() // ADDED_CHUNKS
+    while groups:
+        use = use.groupBy(F.pmod(F.xxhash64("keys"), F.lit(groups))).applyInArrow(add, "keys binary")
+        groups //= ADDED_CHUNKS
+    used = np.sum([np.frombuffer(r["keys"], float) for r in use.collect()] or [np.zeros(len(pieces.hashes) + 1)], axis=0)
     share = (used[:-1] + 0.01) / (used[:-1] + 0.01).sum()
     return Pieces(pieces.hashes, np.log(share), float(np.log(np.clip(used[-1] / max(used[:-1].sum(), 1), 0.01, 0.99))))
 
