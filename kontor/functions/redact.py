@@ -17,14 +17,15 @@ _STOP = r"""\s;,")"""
 # variables, URL passwords, bearer tokens, JWTs, AWS keys, Slack tokens, GitHub
 # tokens, private-key headers. A single-quoted value that holds no stop
 # character extends through any text after its closing quote, as the longest
-# match would.
+# match would. Names and URL schemes are tried from the start of a run of their
+# characters only, so that time grows with the length of a long run, not its square.
 REDACTIONS: tuple[tuple[str, str], ...] = (
-    (r"([A-Za-z0-9_.-]*(?i:password|passwd|secret|token|api[-_]?key))\s*[:=]\s*"
+    (r"(?<![A-Za-z0-9_.-])([A-Za-z0-9_.-]*(?i:password|passwd|secret|token|api[-_]?key))\s*[:=]\s*"
      rf"""('[^'{_STOP}]*'[^{_STOP}]*|'[^']*'|"[^"]*"|[^{_STOP}]*)""",
      "$1=[REDACTED]"),
     (r"(PGPASSFILE|PGSERVICEFILE|PGSSLKEY)\s*=\s*\S+", "$1=[REDACTED-PATH]"),
-    (r"([A-Za-z][A-Za-z0-9+.-]*://[^:/?#\s@]+):[^@\s]+@", "$1:[REDACTED]@"),
-    (r"([Bb][Ee][Aa][Rr][Ee][Rr]\s+)[A-Za-z0-9._~+/=-]{8,}", "$1[REDACTED]"),
+    (r"(?<![A-Za-z0-9+.-])([0-9+.-]*[A-Za-z][A-Za-z0-9+.-]*://[^:/?#\s@]+):[^@\s]+@", "$1:[REDACTED]@"),
+    (r"((?i:bearer)\s+)[A-Za-z0-9._~+/=-]{8,}", "$1[REDACTED]"),
     (r"eyJ[A-Za-z0-9_-]{6,}\.[A-Za-z0-9._-]{10,}", "[REDACTED-JWT]"),
     (r"AKIA[0-9A-Z]{16}", "[REDACTED-AWS-KEY]"),
     (r"xox[abprs]-[A-Za-z0-9-]{10,}", "[REDACTED-SLACK-TOKEN]"),

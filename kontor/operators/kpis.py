@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kontor.functions.calendar import with_working_day_offset
-from kontor.functions.joins import broadcast_if_small
 from kontor.rules import AGE_BANDS, CRITICAL, DEFAULT_RULES, SORT_REASONS, WEEKDAY_NAMES, Rules
 
 
@@ -51,7 +50,7 @@ def electronic_order_keys(order_doc: DataFrame, rules: Rules = DEFAULT_RULES) ->
 def _intake_with_provider(intake_fact: DataFrame, providers: DataFrame) -> DataFrame:
     cols = ["provider_id", "is_sentinel", "service_type_id", "source_system_id", "has_source_system",
             "do_not_capture_flag", "must_be_manually_sorted", "sorting_category", "customer_no", "company_name"]
-    return intake_fact.join(broadcast_if_small(providers).select(*cols), "provider_id")
+    return intake_fact.join(providers.select(*cols), "provider_id")
 
 
 def order_sorting_daily(intake_fact: DataFrame, providers: DataFrame, order_doc: DataFrame,
@@ -239,7 +238,7 @@ def expiring_without_invoice(expiry: DataFrame, providers: DataFrame, as_of: dt.
     ref = F.lit(as_of)
     rows = expiry_base(expiry).where((F.col("expired_at") > ref) & (F.col("expired_at") <= F.last_day(ref))
                                      & (F.col("ohne_insurer_invoice") == 1))
-    return (rows.join(broadcast_if_small(providers).select("provider_id", "company_name"), "provider_id", "left")
+    return (rows.join(providers.select("provider_id", "company_name"), "provider_id", "left")
             .select("order_id", "provider_id", "company_name", "expired_at", "days_until_expiry"))
 
 
@@ -272,11 +271,12 @@ def controlling_kpis(invoices_dim: DataFrame, fact_orders: DataFrame, zusatzposi
     """C1/C2 over unconfirmed, undeleted, uncorrected invoices that carry a valid order or an extra line.
 
     The two EXISTS tests become one semi join against the union of both key
-    sets. Invoice ids are unique, so the distinct count is a plain count.
+    sets, made distinct first since one invoice can hold very many orders.
+    Invoice ids are unique, so the distinct count is a plain count.
     """
     keys = (fact_orders.where(F.col("is_gueltiges_order") == 1).select("invoice_insurer_id")
             .unionByName(zusatzposition.select("invoice_insurer_id"))
-            .where(F.col("invoice_insurer_id").isNotNull()))
+            .where(F.col("invoice_insurer_id").isNotNull()).distinct())
     base = (invoices_dim.where((F.col("status") == rules.unconfirmed_status) & (F.col("istdeleted") == 0)
                                & (F.col("correction_id") == 0))
             .join(keys, "invoice_insurer_id", "left_semi"))
@@ -290,7 +290,7 @@ def controlling_kpis(invoices_dim: DataFrame, fact_orders: DataFrame, zusatzposi
         F.count(F.lit(1)).alias("c2_count_unbestaetigte_kr"),
         F.count(F.lit(1)).alias("count_unbestaetigte_kr"),
         *sums, *counts,
-        F.avg(amount).cast("double").alias("durchschnitt_pro_invoice"),
+        (F.sum(amount).cast("double") / F.count(amount)).alias("durchschnitt_pro_invoice"),
         F.avg("days_old").cast("double").alias("durchschnittliches_alter"),
         F.min("invoice_date").alias("aelteste_invoice"),
         F.max("invoice_date").alias("neueste_invoice"),

@@ -132,6 +132,7 @@ def audit_links(links: DataFrame, anchors: DataFrame, files: DataFrame) -> DataF
     root = F.substring_index(F.col("path"), "/", 1)
     joined_path = (F.when(file_part == "", F.col("path"))
                    .when(file_part.startswith("/"), F.concat(root, file_part))
+                   .when(F.instr("path", "/") == 0, file_part)
                    .otherwise(F.concat(folder, F.lit("/"), file_part)))
     resolved = internal.select(
         "path", "line", "pos", "target",

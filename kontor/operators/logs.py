@@ -11,7 +11,7 @@ from kontor.functions.redact import redact
 # spaces, optionally one trailing space. Values are "..." strings or have no space.
 _KEY = r"[A-Z][A-Z0-9_]*"
 _VALUE = r'(?:"[^"]*"|[^ "][^ ]*|)'
-METRIC_LINE = rf"^\[(\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}})\] {_KEY}={_VALUE}(?: {_KEY}={_VALUE})* ?$"
+METRIC_LINE = rf"^\[(\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}})\] {_KEY}={_VALUE}(?: {_KEY}={_VALUE})*+ ?$"
 PAIR = rf'({_KEY})=("[^"]*"|[^ "][^ ]*|)'
 NUMBER = r"^(\d+(?:\.\d+)?)(%|MB/s|MB)?$"
 
@@ -29,7 +29,12 @@ def redact_logs(df: DataFrame, col: str = "line", mask_ips: bool = False, escape
 
 
 def is_metric_line(col: Column) -> Column:
-    return F.coalesce(col.rlike(METRIC_LINE), F.lit(False))
+    """Whether a line is a metric record with a stamp that exists; 30 February makes it free text."""
+    return F.coalesce(col.rlike(METRIC_LINE) & _stamp(col).isNotNull(), F.lit(False))
+
+
+def _stamp(line: Column) -> Column:
+    return F.substring(line, 2, 19).try_cast("timestamp_ntz")
 
 
 def parse_metrics_log(lines: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -44,7 +49,7 @@ def parse_metrics_log(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     body = F.expr("substring(line, 23)")  # after the 22-character "[yyyy-MM-dd HH:mm:ss] " prefix
     pairs = metric.select(
         "host", "line_no",
-        F.to_timestamp_ntz(F.regexp_extract("line", METRIC_LINE, 1), F.lit("yyyy-MM-dd HH:mm:ss")).alias("ts"),
+        _stamp(F.col("line")).alias("ts"),
         F.arrays_zip(F.regexp_extract_all(body, F.lit(PAIR), 1).alias("metric"),
                      F.regexp_extract_all(body, F.lit(PAIR), 2).alias("token")).alias("pairs"))
     exploded = pairs.select("host", "line_no", "ts", F.explode("pairs").alias("p"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +60,8 @@ def working_days_in(spark: SparkSession, start: dt.date, end: dt.date) -> list[d
     """Monday-to-Friday non-holidays in ``[start, end]`` (a bounded date list for the driver loop)."""
     n = (end - start).days + 1
     days = spark.range(max(n, 0)).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("datum"))
-    off = holiday_calendar(spark, end).unionByName(holiday_calendar(spark, start)).select("datum").distinct()
+    years = [holiday_calendar(spark, dt.date(year, 7, 1)).select("datum") for year in range(start.year, end.year + 1)]
+    off = reduce(DataFrame.union, years).distinct() if years else days.limit(0)
     wd = days.where(F.weekday("datum") < 5).join(F.broadcast(off), "datum", "left_anti")
     return sorted(r.datum for r in wd.collect())
 

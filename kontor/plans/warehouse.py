@@ -82,10 +82,14 @@ class Warehouse:
 
     @cached_property
     def recent_intake(self) -> DataFrame:
-        """Cleansed intake batches with intake dates in the 80 days before ``as_of``, enough
-        for the 30-working-day intake series. Filtering the raw date (plausible there,
-        so equal to the cleaned one) lets the scan skip older row groups."""
-        lo = self.as_of - dt.timedelta(days=80)
+        """Cleansed intake batches of the days that the intake series looks back on.
+
+        Weekends and holidays never take up half of the days, so twice the look-back, with
+        some days to spare for the series' first values, holds that many working days.
+        Filtering the raw date (plausible there, so equal to the cleaned one) lets the scan
+        skip older row groups.
+        """
+        lo = self.as_of - dt.timedelta(days=2 * self.rules.intake_lookback_working_days + 20)
         raw = self.sources.order_intake.where((F.col("intake_date") >= F.lit(lo))
                                               & (F.col("intake_date") < F.lit(self.as_of)))
         return facts.fact_order_intake(raw, self.as_of, self.rules)

@@ -92,5 +92,6 @@ def default_store_path(spark: SparkSession, location: str | None, store: str = "
     """
     import hashlib
 
-    tag = hashlib.sha1(str(location).encode()).hexdigest()[:12]
+    place = location or f"{spark.catalog.currentCatalog()}.{spark.catalog.currentDatabase()}"
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{work_root(spark).rstrip('/')}/kontor-stores/{store}-{tag}"

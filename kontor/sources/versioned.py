@@ -18,6 +18,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +46,9 @@ class VersionedTable:
     def log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:  # no version published yet: the log folder does not exist
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise  # a log that can't be read now is not an empty one
             return None
 
     def current(self) -> dict | None:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -97,5 +98,8 @@ def read_batches(spark: SparkSession, path: str, schema: str = ALERT_SCHEMA) ->
     cols = [c.split()[0] for c in schema.split(",")]
     try:
         return spark.read.schema(schema).parquet(path).select(*cols)
-    except Exception:  # nothing written yet
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        # nothing written yet
         return spark.createDataFrame([], schema)

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from kontor.operators import kpis
+from kontor.operators import facts, kpis
 from kontor.plans.warehouse import Warehouse
 from kontor.sources.tables import SOURCE_SCHEMAS, Sources
 
@@ -83,10 +83,28 @@ def test_sorting_and_expiry(wh):
     assert detail[(1, "Warnung (<=30 Tage)")].kritische_order_ids is None
 
 
+def test_orders(spark):
+    # made-up orders, one for each way to lose validity; the last one's dates are implausible
+    base = dict.fromkeys(c for c, _ in SOURCE_SCHEMAS["order_doc"]) | {"provider_id": 1, "exported": 0, "in_progress": 0, "deleted": 0, "order_id_deleted": 0, "import_type": 1}
+    changes = [{}, {"deleted": 1, "exported": 1}, {"order_id_deleted": 1}, {"correction_id": 1}, {"in_progress": 1}, {"exported": 1}, {},
+               {"provider_id": 0}, {"payout_date": d("01-01", 1999), "capture_date": d("04-16", 2026), "import_type": 12}]
+    rows = [tuple((base | {"order_id": i} | c)[name] for name, _ in SOURCE_SCHEMAS["order_doc"]) for i, c in enumerate(changes, 1)]
+    orders = spark.createDataFrame(rows, _schema("order_doc"))
+    errors = spark.createDataFrame([(7, "x", None)], _schema("importfehler"))
+    got = {r.order_id: r for r in facts.fact_order(orders, errors, AS_OF).collect()}
+    assert {i: (r.order_status, r.is_gueltiges_order) for i, r in got.items()} == {
+        1: ("Aktiv", 1), 2: ("Deleted", 0), 3: ("Hat deleted Version", 1), 4: ("Correction", 0), 5: ("In progress", 0),
+        6: ("exported", 1), 7: ("Aktiv", 0), 9: ("Aktiv", 1)}
+    last = got[9]
+    assert (last.payout_date, last.auszahlungsdate_key, last.capture_date, last.capture_date_key) == (None, 19000101, d("04-16", 2026), 20260416)
+    assert (got[1].import_type_label, last.import_type_label, got[1].correction_id) == ("Scan", "Unknown (12)", 0)
+
+
 def test_controlling(wh):
     c = wh.controlling.collect()[0]
     assert c.c1_nettosumme_unbestaetigte_kr == Decimal("150.50") and c.c2_count_unbestaetigte_kr == 2
     assert c.summe_0_14_tage == Decimal("100.00") and c.summe_ueber_90_tage == Decimal("50.50")
+    assert c.durchschnitt_pro_invoice == 75.25
     assert c.durchschnittliches_alter == pytest.approx(52.5)
 
 

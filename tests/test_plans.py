@@ -29,13 +29,3 @@ def test_expiry_scan_is_pruned_and_filtered(spark, sf0001):
     pushed = line[line.index("PushedFilters:"):]
     assert "GreaterThanOrEqual(datum" in pushed and "LessThanOrEqual(datum" in pushed
     assert "ReadSchema: struct<event_id:bigint,order_line_id:bigint,datum:timestamp_ntz>" in line
-
-
-def test_bounded_sides_are_broadcast_and_large_ones_are_not(spark):
-    from kontor.functions.joins import broadcast_if_small
-
-    small = spark.range(10)
-    big = spark.range(50)
-    joined = spark.range(100).join(broadcast_if_small(small).select("id"), "id")
-    assert "BroadcastHashJoin" in _plan(spark, joined) or "broadcast" in _plan(spark, joined).lower()
-    assert broadcast_if_small(big, max_rows=20) is big
