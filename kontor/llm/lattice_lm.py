@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.llm import exchange
-from kontor.llm.bpe import VOCABULARY, WORD_END, read_definition
+from kontor.llm.bpe import WORD_END, read_definition
 from kontor.llm.spans import LOWER, block_words, prefix_hashes, span_hashes, text_blocks
 from kontor.llm.storage import saved
 
