@@ -37,9 +37,11 @@ def _stamp(line: Column) -> Column:
     return F.substring(line, 2, 19).try_cast("timestamp_ntz")
 
 
-def parse_metrics_log(lines: DataFrame, dedupe: bool = True) -> DataFrame:
+def parse_metrics_log(lines: DataFrame, dedupe: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per ``KEY=value`` pair of each metric line; re-shipped copies count once.
 
+    ``keep`` names further columns of the lines to carry along.
+
     Lines are filtered and de-duplicated on ``(host, line_no)`` before the pairs
     are exploded, so the shuffle carries raw lines rather than pairs.
     """
@@ -48,11 +50,11 @@ def parse_metrics_log(lines: DataFrame, dedupe: bool = True) -> DataFrame:
         metric = metric.dropDuplicates(["host", "line_no"])
     body = F.expr("substring(line, 23)")  # after the 22-character "[yyyy-MM-dd HH:mm:ss] " prefix
     pairs = metric.select(
-        "host", "line_no",
+        "host", "line_no", *keep,
         _stamp(F.col("line")).alias("ts"),
         F.arrays_zip(F.regexp_extract_all(body, F.lit(PAIR), 1).alias("metric"),
                      F.regexp_extract_all(body, F.lit(PAIR), 2).alias("token")).alias("pairs"))
-    exploded = pairs.select("host", "line_no", "ts", F.explode("pairs").alias("p"))
+    exploded = pairs.select("host", "line_no", *keep, "ts", F.explode("pairs").alias("p"))
     token = F.col("p.token")
     raw = F.when(token.startswith('"') & token.endswith('"') & (F.length(token) >= 2),
                  F.expr("substring(p.token, 2, length(p.token) - 2)")).otherwise(token)
@@ -62,7 +64,7 @@ def parse_metrics_log(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     return exploded.select(
         "host", "line_no", "ts", F.col("p.metric").alias("metric"), raw.alias("raw"),
         F.when(is_num, num.cast("double")).alias("value"),
-        F.when(is_num & (unit != ""), unit).alias("unit"),
+        F.when(is_num & (unit != ""), unit).alias("unit"), *keep,
     )
 
 
@@ -72,8 +74,11 @@ def quarantine_lines(lines: DataFrame, redacted: bool = True) -> DataFrame:
     return redact_logs(bad) if redacted else bad
 
 
-def threshold_alerts(samples: DataFrame, rules=THRESHOLD_RULES) -> DataFrame:
-    """One row per metric line and fired rule; values exactly at a limit and NULL values fire nothing."""
+def threshold_alerts(samples: DataFrame, rules=THRESHOLD_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per metric line and fired rule; values exactly at a limit and NULL values fire nothing.
+
+    ``keep`` names further columns of the samples to carry along.
+    """
     fired = None
     key = None
     level = None
@@ -82,7 +87,7 @@ def threshold_alerts(samples: DataFrame, rules=THRESHOLD_RULES) -> DataFrame:
         fired = hit if fired is None else fired | hit
         key = F.when(hit, F.lit(alert_key)) if key is None else key.when(hit, F.lit(alert_key))
         level = F.when(hit, F.lit(lvl)) if level is None else level.when(hit, F.lit(lvl))
-    return samples.where(fired).select("host", "line_no", "ts", key.alias("alert_key"), level.alias("level"), "value")
+    return samples.where(fired).select("host", "line_no", "ts", key.alias("alert_key"), level.alias("level"), "value", *keep)
 
 
 def epoch_seconds(ts: Column) -> Column:

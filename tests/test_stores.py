@@ -134,6 +134,18 @@ def test_alert_stream_survives_restart_and_matches_arrival_order_model(spark, sf
     assert len(again) == len(set(again)) and set(again) == expected
 
 
+def test_late_lines_are_judged_and_copies_are_not_between_restarts(spark, tmp_path):
+    # made-up log: (line number, time); line 3 arrives late, line 5 arrives three times
+    arriving = [[(5, "10:00"), (3, "09:30"), (5, "10:00")], [(6, "10:10"), (5, "10:00"), (7, "10:30")], [(4, "08:00")]]
+    src, run = str(tmp_path / "log"), str(tmp_path / "run")
+    for i, lines in enumerate(arriving):
+        rows = [("h", n, f"[2026-01-01 {t}:00] CPU_LOAD=99%") for n, t in lines]
+        spark.createDataFrame(rows, "host string, line_no long, line string").coalesce(1).write.parquet(
+            f"{src}/metrics_log.parquet.part{i}")
+        alert_stream.start_alert_stream(alert_stream.stream_log(spark, src), f"{run}/alerts", f"{run}/cp", 3600).awaitTermination()
+    assert sorted(r.line_no for r in alert_stream.read_batches(spark, f"{run}/alerts").collect()) == [3, 4, 5, 7]
+
+
 def test_appointments_by_year_round_trip(spark, odd):
     out = jobs.write_appointments_by_year(spark, odd)
     src = spark.read.parquet(os.path.join(odd, "appointment.parquet"))
