@@ -342,3 +342,16 @@ def dashboard(spark: SparkSession, intake: DataFrame, status: DataFrame, expiry_
         z(c.getField("c2_count_unbestaetigte_kr")).alias("c2_count_unbestaetigte_kr"),
         F.lit(now).cast("timestamp_ntz").alias("last_update"),
     )
+
+
+def gross_backlog_estimate(capture: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Orders that wait for capture, valued at the mean gross amount of an invoiced order, in one row.
+
+    Takes the capture backlog and the provider invoices with their order counts. An invoice weighs by
+    its orders; without any invoiced order both amounts are NULL.
+    """
+    mean = (invoices.where("count_orders > 0").groupBy("invoice_provider_id")
+            .agg(F.max("gross_amount").alias("gross"), F.max("count_orders").alias("n"))
+            .agg((F.sum("gross").cast("double") / F.sum("n")).alias("mean")).scalar())
+    return (capture.select(F.col("d3_gesamt").cast("bigint"), mean.alias("durchschnitt_pro_order"))
+            .withColumn("estimated_gross_sum", F.col("d3_gesamt") * F.col("durchschnitt_pro_order")))

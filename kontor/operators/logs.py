@@ -159,3 +159,60 @@ def top_consumers(samples: DataFrame, group: list[str], metric: str, k: int = 10
     stage1 = samples.withColumn("__b", bucket).withColumn("__r", rank(*group, "__b")).where(F.col("__r") <= k)
     final = stage1.withColumn("rank", rank(*group)).where(F.col("rank") <= k)
     return final.drop("__b", "__r")
+
+
+def heaviest_processes(samples: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` heaviest processes of each monitor run, by CPU and by memory.
+
+    A run is one ``(host, ts)``. Re-shipped rows count once, unmeasured ones not at all; ties go to
+    the lower pid, then by name. Returns host, ts, resource (``cpu`` or ``mem``), rank, pid, process, value.
+    """
+    usage = F.explode(F.array(*(F.struct(F.lit(r).alias("resource"), F.col(r).alias("value")) for r in ("cpu", "mem"))))
+    rows = (samples.distinct().select("host", "ts", "pid", "process", usage.alias("u"))
+            .select("host", "ts", "u.resource", "pid", "process", "u.value").where("value IS NOT NULL"))
+    order = Window.partitionBy("host", "ts", "resource").orderBy(F.col("value").desc(), "pid", "process")
+    return (rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("host", "ts", "resource", "rank", "pid", "process", "value"))
+
+
+def alert_report(alerts: DataFrame, heaviest: DataFrame) -> DataFrame:
+    """Every alert with the heaviest processes of its monitor run, in the resource that it warns of."""
+    resource = F.when(F.col("alert_key") == "perf_high_cpu", "cpu").when(F.col("alert_key") == "perf_high_memory", "mem")
+    usage = heaviest.withColumnRenamed("value", "usage")
+    return (alerts.withColumn("resource", resource).join(usage, ["host", "ts", "resource"], "left")
+            .select("host", "alert_key", "line_no", "ts", "value", "rank", "pid", "process", "usage"))
+
+
+def _degraded_array(raid: Column) -> Column:
+    """Whether a disk array lacks a member, as in ``[U_]``, ``(F)``, ``: inactive`` or ``[2/1]``."""
+    wanted, present = (F.regexp_extract_all(raid, F.lit(r"\[(\d+)/(\d+)\]"), F.lit(g)) for g in (1, 2))
+    short = F.exists(F.arrays_zip(wanted.alias("n"), present.alias("m")), lambda x: x["m"].cast("double") < x["n"].cast("double"))
+    return raid.rlike(r"\[U*_[U_]*\]|\(F\)|:\s*inactive") | short
+
+
+def host_outages(samples: DataFrame, bucket: str = "DAY") -> DataFrame:
+    """Unbroken runs of reports that a host's database, container service or disk array is at fault.
+
+    Takes the rows of :func:`parse_metrics_log`. Returns host, component, start_line_no, started_at,
+    ended_at (time of the next healthy report, NULL while there is none) and samples. Reports are
+    joined into runs within time buckets first, so that only runs of a busy host meet in one task.
+    """
+    metric, raw = F.col("metric"), F.col("raw")
+    component = (F.when(metric.isin("PG_STATUS", "PG_CONNECTIONS"), "postgresql")
+                 .when(metric.isin("DOCKER_STATUS", "DOCKER_WEBAPP"), "docker").when(metric == "RAID_STATUS", "raid"))
+    faulty = F.when(metric.isin("PG_STATUS", "DOCKER_STATUS"), raw == "DOWN").when(metric == "RAID_STATUS", _degraded_array(raw))
+    reports = (samples.withColumn("component", component).where("component IS NOT NULL")
+               .groupBy("host", "line_no", "ts", "component").agg(F.max(F.coalesce(faulty, F.lit(False))).alias("faulty"))
+               .select("host", "component", F.date_trunc(bucket, "ts").alias("bucket"), "faulty",
+                       F.struct("ts", "line_no").alias("start"), F.lit(1).cast("long").alias("samples")))
+
+    def joined(rows: DataFrame, *keys: str) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy("start")
+        changed = (F.col("faulty") != F.lag("faulty").over(in_order)).cast("int")
+        return (rows.withColumn("changed", changed).withColumn("run", F.sum(F.coalesce("changed", F.lit(0))).over(in_order))
+                .groupBy(*keys, "run", "faulty").agg(F.min("start").alias("start"), F.sum("samples").alias("samples")).drop("run"))
+
+    runs = joined(joined(reports, "host", "component", "bucket"), "host", "component")
+    ended = F.lead("start.ts").over(Window.partitionBy("host", "component").orderBy("start"))
+    return runs.withColumn("ended_at", ended).where("faulty").select(
+        "host", "component", F.col("start.line_no").alias("start_line_no"), F.col("start.ts").alias("started_at"), "ended_at", "samples")

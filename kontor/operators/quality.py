@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,3 +102,47 @@ def acceptance_report(counts: DataFrame, drift: DataFrame, ranges: DataFrame) ->
     ]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.withColumn("status", F.when(F.col("failures") == 0, F.lit("PASS")).otherwise(F.lit("FAIL")))
+
+
+#: Parent table and key, with the columns that refer to it.
+REFERENCES = {
+    ("provider", "provider_id"): (("order_doc", "provider_id"), ("order_intake", "provider_id"),
+                                  ("provider_group_assignment", "provider_id"), ("invoice_provider", "provider_id")),
+    ("counterparty", "counterparty_id"): (("order_doc", "counterparty_id"),),
+    ("customer_master", "customer_id"): (("order_doc", "customer_id"),),
+    ("invoice_provider", "invoice_provider_id"): (("order_doc", "invoice_provider_id"),),
+    ("invoice_insurer", "invoice_insurer_id"): (("order_doc", "invoice_insurer_id"), ("zusatzposition", "invoice_insurer_id")),
+    ("order_doc", "order_id"): (("order_line", "order_id"), ("importfehler", "order_id")),
+    ("order_line", "order_line_id"): (("appointment", "order_line_id"),),
+    ("service_type", "service_type_id"): (("provider", "service_type_id"),),
+}
+BUSINESS_DATES = (("order_doc", "payout_date"), ("order_doc", "capture_date"),
+                  ("order_intake", "intake_date"), ("order_intake", "invoice_print_date"))
+
+
+def warehouse_quality(tables: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
+    """Dangling references and implausible dates: one row per column with its NULL, checked and bad rows.
+
+    References are counted per value before they meet the parent's keys, so a frequent value is one
+    row of the join. Dates are plausible from 2000-01-01 to a year after ``as_of``.
+    """
+    def report(table: str, column: str, check: str, rows: DataFrame, bad: Column) -> DataFrame:
+        def total(condition: Column) -> Column:
+            return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
+
+        value = F.col("value")
+        return rows.agg(total(value.isNull()).alias("null_rows"), total(value.isNotNull()).alias("checked_rows"),
+                        total(value.isNotNull() & bad).alias("bad_rows")).select(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(check).alias("check"),
+            "null_rows", "checked_rows", "bad_rows")
+
+    def counted(table: str, column: str) -> DataFrame:
+        return tables[table].groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+
+    reports = []
+    for (parent, key), columns in REFERENCES.items():
+        keys = tables[parent].select(F.col(key).alias("value"), F.lit(True).alias("known")).distinct()
+        reports += [report(t, c, "orphan", counted(t, c).join(keys, "value", "left"), F.col("known").isNull()) for t, c in columns]
+    plausible = F.col("value").between(F.lit(dt.date(2000, 1, 1)), F.add_months(F.lit(as_of), 12))
+    reports += [report(t, c, "implausible_date", counted(t, c), ~plausible) for t, c in BUSINESS_DATES]
+    return reduce(DataFrame.unionByName, reports)

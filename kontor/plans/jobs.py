@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.functions.calendar import with_working_day_offset, with_working_days_between
-from kontor.operators import kpis, links, logs, quality, reports
+from kontor.operators import facts, kpis, links, logs, quality, reports
 from kontor.plans.warehouse import Warehouse
 from kontor.session import default_store_path, new_run_dir
 from kontor.sources.expiry_store import read_expiry, read_expiry_for, refresh_expiry
 from kontor.sources.layout import write_events_by_year
-from kontor.sources.tables import load_sources, read_table, source_row_counts
+from kontor.sources.tables import BILLING_SCHEMAS, load_sources, read_table, source_row_counts
 from kontor.streaming import alerts as alert_streams
 
 
@@ -214,10 +214,33 @@ def alert_cooldown(spark: SparkSession, location: str | None, cooldown: int = 36
     return logs.apply_cooldown(alerts, ["host", "alert_key"], cooldown).select("host", "alert_key", "ts", "line_no", "value")
 
 
-def top_consumers(spark: SparkSession, location: str | None, metric: str = "CPU_LOAD", k: int = 10) -> DataFrame:
-    """Per host, the ``k`` samples with the heaviest ``metric`` (default CPU load), ranked."""
-    samples = logs.parse_metrics_log(_metrics_log(spark, location)).where((F.col("metric") == metric) & F.col("value").isNotNull())
-    return logs.top_consumers(samples, ["host"], "value", k).select("host", "rank", "ts", "line_no", "metric", "value")
+def top_consumers(spark: SparkSession, location: str | None, k: int = 10) -> DataFrame:
+    """The ``k`` heaviest processes of each host and monitor run, by CPU and by memory."""
+    return logs.heaviest_processes(read_table(spark, location, "process_samples"), k)
+
+
+def alert_report(spark: SparkSession, location: str | None, cooldown: int = 3600, k: int = 10) -> DataFrame:
+    """Every alert sent, with the heaviest processes of the same monitor run."""
+    return logs.alert_report(alert_cooldown(spark, location, cooldown), top_consumers(spark, location, k))
+
+
+def host_outages(spark: SparkSession, location: str | None) -> DataFrame:
+    """When the database, the container service or a disk array of each host was at fault, and for how long."""
+    return logs.host_outages(parse_metrics_log(spark, location))
+
+
+def gross_backlog_estimate(spark: SparkSession, location: str | None, as_of=None) -> DataFrame:
+    """Estimated gross value of the orders that wait for capture."""
+    wh = Warehouse.open(spark, location, as_of)
+    invoices = facts.fact_invoice_provider(read_table(spark, location, "invoice_provider"), wh.sources.order_doc)
+    return kpis.gross_backlog_estimate(kpis.capture_backlog(wh.upcoming_capture_status, wh.as_of), invoices)
+
+
+def warehouse_quality_report(spark: SparkSession, location: str | None, as_of=None) -> DataFrame:
+    """Dangling references and implausible dates of all warehouse tables, per column."""
+    wh = Warehouse.open(spark, location, as_of)
+    billing = {name: read_table(spark, location, name) for name in BILLING_SCHEMAS}
+    return quality.warehouse_quality(dict(wh.sources.items()) | billing, wh.as_of)
 
 
 def _doc_files(spark: SparkSession, location: str | None) -> DataFrame:

@@ -110,11 +110,15 @@ class HistoryStore:
         return "UPDATE" if existed else "INSERT"
 
     def prune(self, as_of: dt.date, months: int = 12) -> int:
-        """Delete snapshots older than ``months`` before ``as_of``; returns how many were removed."""
+        """Delete snapshots older than ``months`` before ``as_of``; returns how many were removed.
+
+        The new version's note names the cut-off date and the number of deleted rows.
+        """
         current = self.read()
-        removed = current.where(F.col("snapshot_date") < F.add_months(F.lit(as_of), -months)).count()
+        removed, cutoff = current.where(F.col("snapshot_date") < F.add_months(F.lit(as_of), -months)).agg(
+            F.count("*"), F.add_months(F.lit(as_of), -months)).first()
         if removed:
-            self.write(prune(current, as_of, months), note="prune")
+            self.write(prune(current, as_of, months), note=f"deleted {removed} snapshots before {cutoff}")
         return removed
 
     def import_legacy(self, legacy: DataFrame, now: dt.datetime) -> int:

@@ -46,9 +46,18 @@ SOURCE_SCHEMAS: dict[str, tuple[tuple[str, str], ...]] = {
 # Operations tables read by the log and link jobs.
 OPS_SCHEMAS: dict[str, tuple[tuple[str, str], ...]] = {
     "metrics_log": (("host", "string"), ("line_no", "bigint"), ("line", "string")),
+    "process_samples": (("host", "string"), ("ts", "timestamp_ntz"), ("pid", "bigint"), ("process", "string"),
+                        ("cpu", "double"), ("mem", "double")),
     "doc_files": (("path", "string"), ("text", "string")),
 }
 
+# Billing tables that the dashboard does without; jobs that need one read it by name.
+BILLING_SCHEMAS: dict[str, tuple[tuple[str, str], ...]] = {
+    "invoice_provider": (("invoice_provider_id", "bigint"), ("provider_id", "bigint"), ("gross_amount", "decimal(18,2)")),
+    "customer_master": (("customer_id", "bigint"), ("last_name", "string"), ("first_name", "string")),
+    "service_type": (("service_type_id", "int"), ("nummer", "int")),
+}
+
 
 class SourceSchemaError(ValueError):
     """A source table or one of its expected columns is missing."""
@@ -87,8 +96,8 @@ def conform(df: DataFrame, name: str, schema: tuple[tuple[str, str], ...]) -> Da
 
 
 def read_table(spark: SparkSession, location: str | None, name: str) -> DataFrame:
-    """A source or operations table, typed to its schema."""
-    schema = SOURCE_SCHEMAS.get(name) or OPS_SCHEMAS.get(name)
+    """A source, operations or billing table, typed to its schema."""
+    schema = (SOURCE_SCHEMAS | OPS_SCHEMAS | BILLING_SCHEMAS).get(name)
     if schema is None:
         raise SourceSchemaError(f"no schema for table {name!r}")
     return conform(read_raw(spark, location, name), name, schema)

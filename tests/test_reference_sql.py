@@ -42,3 +42,21 @@ def test_job_matches_reference_sql(spark, sf001, name, sql):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, odd), duck(odd), sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_dangling_references_match_reference_sql(spark, request, which):
+    location = request.getfixturevalue(which)
+    found = jobs.warehouse_quality_report(spark, location)
+    assert found.count() == 17
+    assert_same_rows(found.where("check = 'orphan'").drop("check"), duck(location), ref.DANGLING_REFERENCES)
+
+
+def test_backlog_is_valued_at_the_mean_of_invoiced_orders(spark, sf001):
+    got = jobs.gross_backlog_estimate(spark, sf001).collect()
+    (mean,), = duck(sf001).execute("""
+        WITH o AS (SELECT invoice_provider_id, count(*) n FROM order_doc
+                   WHERE deleted = 0 AND coalesce(correction_id, 0) = 0 GROUP BY 1)
+        SELECT sum(gross_amount)::DOUBLE / sum(n) FROM invoice_provider JOIN o USING (invoice_provider_id) WHERE gross_amount > 0""").fetchall()
+    assert len(got) == 1 and got[0].durchschnitt_pro_order == pytest.approx(mean)
+    assert got[0].estimated_gross_sum == pytest.approx(got[0].d3_gesamt * mean)
