@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.operators import kpis
+from kontor.operators import dimensions, facts, kpis
 from kontor.plans.warehouse import Warehouse
+from kontor.sources.tables import SourceSchemaError, read_table
 
 
 def view_frames(wh: Warehouse) -> list[tuple[str, DataFrame]]:
@@ -17,6 +19,7 @@ def view_frames(wh: Warehouse) -> list[tuple[str, DataFrame]]:
         ("vw_dim_invoice_insurer", wh.invoices),
         ("vw_fact_order", wh.orders),
         ("vw_fact_order_intake", wh.intake),
+        ("vw_fact_expiry_calculation", wh.live_expiry),
         ("vw_fact_expiry", wh.expiry),
         ("vw_kpi_order_sorting", wh.sorting_daily),
         ("vw_kpi_order_sorting_basis", kpis.order_sorting_basis(wh.intake, wh.providers, wh.orders, wh.as_of, wh.rules)),
@@ -31,10 +34,26 @@ def view_frames(wh: Warehouse) -> list[tuple[str, DataFrame]]:
     ]
 
 
-def register_views(spark: SparkSession, wh: Warehouse, prefix: str = "") -> list[str]:
+def billing_frames(spark: SparkSession, location: str | None, wh: Warehouse) -> list[tuple[str, DataFrame]]:
+    """``(view name, frame)`` of the customers, service types and provider invoices, where their tables exist."""
+    views = (("vw_dim_customer", "customer_master", dimensions.dim_customer),
+             ("vw_dim_service_type", "service_type", lambda t: dimensions.dim_service_type(t, wh.rules)),
+             ("vw_fact_invoice_provider", "invoice_provider", lambda t: facts.fact_invoice_provider(t, wh.sources.order_doc)))
+    frames = []
+    for view, table, derive in views:
+        try:
+            frames.append((view, derive(read_table(spark, location, table))))
+        except SourceSchemaError as error:
+            cause = error.__cause__
+            if not isinstance(cause, AnalysisException) or cause.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                raise
+    return frames
+
+
+def register_views(frames: list[tuple[str, DataFrame]], prefix: str = "") -> list[str]:
     """Register every view (optionally prefixed, e.g. a namespace) and return the names in order."""
     names = []
-    for name, frame in view_frames(wh):
+    for name, frame in frames:
         frame.createOrReplaceTempView(prefix + name)
         names.append(prefix + name)
     return names
@@ -43,7 +62,7 @@ def register_views(spark: SparkSession, wh: Warehouse, prefix: str = "") -> list
 def register_sql_views(spark: SparkSession, location: str | None, as_of=None, now=None) -> DataFrame:
     """Register the views for ``as_of`` and return ``(position, view_name, row_count)``, counted through SQL."""
     wh = Warehouse.open(spark, location, as_of, now)
-    names = register_views(spark, wh)
+    names = register_views(billing_frames(spark, location, wh) + view_frames(wh))
     parts = [spark.sql(f"SELECT {i} AS position, '{n}' AS view_name, count(*) AS row_count FROM {n}")
              for i, n in enumerate(names, 1)]
     out = parts[0]

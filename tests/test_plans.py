@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from kontor.plans import jobs
+from kontor.plans import jobs, views
+from kontor.plans.warehouse import Warehouse
 
 BATCH_JOBS = ["kpi_dashboard", "fact_expiry", "capture_status", "controlling_kpis", "expiry_detail",
               "order_sorting_basis", "parse_metrics_log", "audit_links", "working_days_between"]
@@ -29,3 +30,10 @@ def test_expiry_scan_is_pruned_and_filtered(spark, sf0001):
     pushed = line[line.index("PushedFilters:"):]
     assert "GreaterThanOrEqual(datum" in pushed and "LessThanOrEqual(datum" in pushed
     assert "ReadSchema: struct<event_id:bigint,order_line_id:bigint,datum:timestamp_ntz>" in line
+
+
+def test_views_of_missing_billing_tables_are_left_out(spark, sf0001, tmp_path):
+    wh = Warehouse.open(spark, sf0001)
+    assert [n for n, _ in views.billing_frames(spark, sf0001, wh)] == [
+        "vw_dim_customer", "vw_dim_service_type", "vw_fact_invoice_provider"]
+    assert views.billing_frames(spark, str(tmp_path), wh) == []
