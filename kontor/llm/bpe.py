@@ -8,6 +8,7 @@ token or steps back. Decoding reads token strings out of one buffer by a table o
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -84,9 +85,21 @@ class PairEncoder:
                 bound, right = right_rank + 1, self.parts[right][0]
 
     def encode(self, word: str) -> list[int]:
-        """Ids of one word, given as byte letters."""
-        text = word + END
-        length = self.length
+        """Ids of one word, given as byte letters.
+
+        Most words are the longest matches in a row; neighbours that all fit are the exact merges.
+        """
+        text, out, at = word + END, [], 0
+        for end, token in self.matches.iter_long(text):
+            if end + 1 - self.length[token] != at or (out and not self.fits(out[-1], token)):
+                break
+            out.append(token)
+            at = end + 1
+        return out if at == len(text) else self._step_back(text)
+
+    def _step_back(self, text: str) -> list[int]:
+        """Ids of a word whose longest matches don't all fit: shorter tokens are tried, from the right."""
+        length, compatible = self.length, self.compatible
         longest = [None] * (len(text) + 1)
         for end, token in self.matches.iter(text):
             # ends only grow, so the last match from a place is its longest
@@ -95,14 +108,14 @@ class PairEncoder:
         while at < len(text):
             if token is None:
                 if not out:
-                    raise ValueError(f"the vocabulary can't spell {word!r}")
+                    raise ValueError(f"the vocabulary can't spell {text.removesuffix(END)!r}")
                 dead.add(at)
                 token = out.pop()
                 at -= self.length[token]
                 token = self.shorter[token]
                 continue
-            end = at + self.length[token]
-            if end not in dead and (not out or self.fits(out[-1], token)):
+            end, pair = at + length[token], (out[-1] if out else None, token)
+            if end not in dead and (not out or (compatible[pair] if pair in compatible else self.fits(*pair))):
                 out.append(token)
                 at, token = end, longest[end]
             else:
@@ -128,7 +141,7 @@ class TextEncoder:
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.plain = plain_splitter(json.loads(definition))
         self.known: dict[str, tuple[str, str]] = {}
-        self.spelled: dict[str, list[int]] = {}
+        self.spelled: dict[str, tuple[str, str]] = {}
 
     def words(self, text: str) -> list[str]:
         """The words of a text, in byte letters, as the tokenizer file's rules split it."""
@@ -136,34 +149,31 @@ class TextEncoder:
             return self.plain.findall(text.lower())
         return [word for word, _ in self.split(self.normalise(text))]
 
+    def word(self, word: str) -> tuple[str, str]:
+        """Ids, joined by a space, and decoded text of one word, remembered."""
+        ids = self.pairs.encode(word)
+        found = self.spelled[word] = " ".join(map(str, ids)), self.pairs.decode(ids)
+        return found
+
     def piece(self, text: str) -> tuple[str, str]:
-        """Ids, joined by a space, and decoded text of a piece without spaces around it."""
-        ids = []
+        """Ids, joined by a space, and decoded text of a piece without spaces around it, remembered."""
+        found = []
         for part in self.cut.split(text) if self.cut else [text]:
             if part in self.special:
-                ids.append(self.special[part])
+                found.append((str(self.special[part]), part))
             elif part:
-                for word in self.words(part):
-                    found = self.spelled.get(word)
-                    if found is None:
-                        found = self.spelled[word] = self.pairs.encode(word)
-                    ids += found
-        return " ".join(map(str, ids)), self.pairs.decode(ids)
+                found += [self.spelled.get(word) or self.word(word) for word in self.words(part)]
+        whole = self.known[text] = found[0] if len(found) == 1 else (" ".join([ids for ids, _ in found]), " ".join([back for _, back in found]))
+        return whole
 
     def encode(self, text: str) -> tuple[str, str]:
         """Ids, joined by a space, and decoded text of a whole text."""
-        known, out, back = self.known, [], []
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
             self.spelled.clear()
-        for piece in text.replace("\n", " ").split(" "):
-            found = known.get(piece)
-            if found is None:
-                found = known[piece] = self.piece(piece)
-            if found[0]:
-                out.append(found[0])
-                back.append(found[1])
-        return " ".join(out), " ".join(back)
+        known = self.known.get
+        found = [known(piece) or self.piece(piece) for piece in text.replace("\n", " ").split(" ")]
+        return " ".join([ids for ids, _ in found if ids]), " ".join([back for ids, back in found if ids])
 
 
 def plain_splitter(definition: dict) -> regex.Pattern | None:
@@ -177,7 +187,10 @@ def plain_splitter(definition: dict) -> regex.Pattern | None:
 
 @lru_cache(maxsize=2)
 def text_encoder(definition: str) -> TextEncoder:
-    return TextEncoder(definition)
+    encoder = TextEncoder(definition)
+    # the tables stay for good, so garbage collection needn't walk through them again and again
+    gc.freeze()
+    return encoder
 
 
 def read_definition(tokenizer_dir: str | None = None, name: str = VOCABULARY) -> str:
