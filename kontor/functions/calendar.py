@@ -146,7 +146,7 @@ def build_working_day_calendar(spark: SparkSession, as_of: dt.date, rules: Rules
     ))
 
 
-def _running_counts(spark: SparkSession, calendar: DataFrame, as_of: dt.date, rules: Rules) -> DataFrame:
+def running_counts(spark: SparkSession, calendar: DataFrame, as_of: dt.date, rules: Rules) -> DataFrame:
     """``(day, cum)``: working days on or before ``day``, for the day before the range through its end."""
     start = calendar_start(as_of, rules)
     days = spark.range(-1, rules.calendar_days, 1, 1).select(
@@ -174,7 +174,7 @@ def with_working_days_between(spark: SparkSession, df: DataFrame, from_col: str,
     start = calendar_start(as_of, rules)
     lo = start - dt.timedelta(days=1)
     hi = start + dt.timedelta(days=rules.calendar_days - 1)
-    cum = F.broadcast(_running_counts(spark, calendar, as_of, rules))
+    cum = F.broadcast(running_counts(spark, calendar, as_of, rules))
     key_from, key_to = f"__{out_col}_from", f"__{out_col}_to"
     joined = (df.withColumn(key_from, _clamp(F.col(from_col), lo, hi))
               .withColumn(key_to, _clamp(F.col(to_col), lo, hi))

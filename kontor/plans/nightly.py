@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import astuple, dataclass
 from functools import reduce
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,10 @@ from kontor.sources.history import HistoryStore, snapshot_row, upsert
 from kontor.session import default_store_path, new_run_dir
 
 
+REPORT_SCHEMA = ("as_of date, run_at timestamp_ntz, action string, expiry_rows long, expiry_seconds double, "
+                 "pruned long")
+
+
 @dataclass(frozen=True)
 class NightlyReport:
     action: str
@@ -29,7 +33,8 @@ def run_nightly(wh: Warehouse, store_path: str, history_path: str, months: int |
     """Refresh the expiry store, compute the dashboard over it, upsert the snapshot, prune old snapshots.
 
     Each step publishes a new version only when it completed, so a failure
-    leaves the previous store and history readable.
+    leaves the previous store and history readable. The report is also appended
+    to the history's folder, see :func:`nightly_reports`.
     """
     spark = wh.spark
     published = expiry_store.refresh_expiry(spark, wh.sources, store_path, wh.as_of, wh.rules)
@@ -38,7 +43,15 @@ def run_nightly(wh: Warehouse, store_path: str, history_path: str, months: int |
     history = HistoryStore(spark, history_path)
     action = history.snapshot(dashboard, wh.as_of, wh.now)
     pruned = history.prune(wh.as_of, months if months is not None else wh.rules.history_months)
-    return NightlyReport(action, published.row_count, published.duration_s, pruned)
+    report = NightlyReport(action, published.row_count, published.duration_s, pruned)
+    row = spark.createDataFrame([(wh.as_of, wh.now, *astuple(report))], REPORT_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(f"{history_path}/_reports")
+    return report
+
+
+def nightly_reports(spark: SparkSession, history_path: str) -> DataFrame:
+    """What each nightly run did to the history in ``history_path``, one row a run."""
+    return spark.read.schema(REPORT_SCHEMA).parquet(f"{history_path}/_reports")
 
 
 def nightly_kpi_refresh(spark: SparkSession, location: str | None, as_of=None, now=None,

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kontor.functions.calendar import calendar_start, running_counts
 from kontor.operators import dimensions, facts, kpis
 from kontor.plans.warehouse import Warehouse
+from kontor.sources.history import HistoryStore
 from kontor.sources.tables import SourceSchemaError, read_table
 
 
@@ -59,10 +63,34 @@ def register_views(frames: list[tuple[str, DataFrame]], prefix: str = "") -> lis
     return names
 
 
-def register_sql_views(spark: SparkSession, location: str | None, as_of=None, now=None) -> DataFrame:
-    """Register the views for ``as_of`` and return ``(position, view_name, row_count)``, counted through SQL."""
+def register_working_days_function(wh: Warehouse) -> None:
+    """Let SQL call ``fn_working_days_between(from_date, to_date)``: working days in ``(from_date, to_date]``.
+
+    A NULL or reversed range gives 0; days outside the calendar never count. The running counts of the
+    calendar, one number a day, are read once for each query, so a call costs two look-ups.
+    """
+    running_counts(wh.spark, wh.calendar, wh.as_of, wh.rules).createOrReplaceTempView("working_day_counts")
+    before = calendar_start(wh.as_of, wh.rules) - dt.timedelta(days=1)
+    counts = "(SELECT transform(array_sort(collect_list(struct(day, cum))), c -> c.cum) FROM working_day_counts)"
+
+    def count_to(day: str) -> str:
+        return f"get({counts}, least(greatest(datediff({day}, DATE'{before}'), 0), {wh.rules.calendar_days}))"
+
+    wh.spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION fn_working_days_between(from_date DATE, to_date DATE) RETURNS INT "
+                 f"RETURN CASE WHEN from_date < to_date THEN {count_to('to_date')} - {count_to('from_date')} ELSE 0 END")
+
+
+def register_sql_views(spark: SparkSession, location: str | None, as_of=None, now=None,
+                       history_path: str | None = None) -> DataFrame:
+    """Register the views for ``as_of`` and return ``(position, view_name, row_count)``, counted through SQL.
+
+    With ``history_path`` the KPI history stored there is registered as ``kpi_historie``. The SQL function
+    ``fn_working_days_between`` is registered as well.
+    """
     wh = Warehouse.open(spark, location, as_of, now)
-    names = register_views(billing_frames(spark, location, wh) + view_frames(wh))
+    history = [("kpi_historie", HistoryStore(spark, history_path).read())] if history_path else []
+    register_working_days_function(wh)
+    names = register_views(billing_frames(spark, location, wh) + view_frames(wh) + history)
     parts = [spark.sql(f"SELECT {i} AS position, '{n}' AS view_name, count(*) AS row_count FROM {n}")
              for i, n in enumerate(names, 1)]
     out = parts[0]

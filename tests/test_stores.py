@@ -194,3 +194,15 @@ def test_effective_day_reduction_equals_live_expiry(spark, request, which):
         again = facts.fact_expiry_from_last(ids, facts.last_appointments_as_of(reduced, d), s.counterparty, d)
         assert _rows(derived) == _rows(at.live_expiry)
         assert _rows(again) == _rows(live) and _rows(live)
+
+
+def test_nightly_runs_leave_a_report(spark, sf0001):
+    from kontor.plans import nightly
+
+    run = new_run_dir(spark, "reports")
+    wh = Warehouse.open(spark, sf0001, AS_OF, NOW)
+    for _ in range(2):
+        nightly.run_nightly(wh, f"{run}/store", f"{run}/history")
+    reports = nightly.nightly_reports(spark, f"{run}/history").collect()
+    assert sorted(r.action for r in reports) == ["INSERT", "UPDATE"]
+    assert {(r.as_of, r.run_at, r.pruned) for r in reports} == {(AS_OF, NOW, 0)}
