@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from kontor.llm.spans import PLACES, Words, block_words, mix, text_blocks
 
-#: Which words of a window each seed reads (1) and which it ignores (0).
-MASKS = ("1110110011", "1101011101", "1011100111")
-SPAN = len(MASKS[0])
-#: Fewest equal words of an overlap, and the share of its words that must be equal.
+#: Which words of a window each seed reads (1) and which it ignores (0). Every overlap that the two
+#: thresholds below allow agrees on one of these seeds, wherever its changed words stand.
+MASKS = ("111011", "11111")
+#: Fewest equal words of an overlap, and how many of them it needs for each changed one: 80 % are equal.
 LEAST_SAME = 12
-SAME_SHARE = 0.8
+SAME_PER_CHANGE = 4
 #: Benchmark text that is held in memory at a time; a larger benchmark is searched in blocks.
 BLOCK_CHARS = 8_000_000
 FOUND = "doc_id long, item_id long, first_word long, n_words long, n_same long"
@@ -32,7 +32,7 @@ FOUND = "doc_id long, item_id long, first_word long, n_words long, n_same long"
 
 def seeds(words: Words, mask: str) -> np.ndarray:
     """The seed of each window of the block; windows may cross texts, which the caller sorts out."""
-    out = np.zeros(max(0, len(words.hashes) - SPAN + 1), np.uint64)
+    out = np.zeros(max(0, len(words.hashes) - len(mask) + 1), np.uint64)
     for place, at in enumerate(i for i, bit in enumerate(mask) if bit == "1"):
         out += words.hashes[at : at + len(out)] * PLACES[place]
     return mix(out)
@@ -55,7 +55,7 @@ def index_items(ids: list[int], texts: list[str]) -> Benchmark:
     tables, maybe = [], np.zeros(1 << 22, bool)
     for mask in MASKS:
         found = seeds(words, mask)
-        at = np.flatnonzero(text[: len(found)] == text[SPAN - 1 :]) if len(found) else np.zeros(0, np.int64)
+        at = np.flatnonzero(text[: len(found)] == text[len(mask) - 1 :]) if len(found) else np.zeros(0, np.int64)
         at = at[np.argsort(found[at], kind="stable")]
         tables.append((found[at], at))
         maybe[(found[at] >> np.uint64(42)).astype(np.int64)] = True
@@ -63,19 +63,23 @@ def index_items(ids: list[int], texts: list[str]) -> Benchmark:
 
 
 def overlap(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int] | None:
-    """The best stretch of an alignment: first document word, length and number of equal words.
+    """The stretch of an alignment with most equal words: first document word, length and equal words.
 
-    Item word i stands beside document word i + shift. An equal word gains what SAME_SHARE leaves,
-    another costs SAME_SHARE, so a stretch of gain 0 or more has that share of equal words.
+    Item word i stands beside document word i + shift. An equal word gains 1 and another costs
+    SAME_PER_CHANGE, so exactly the stretches of gain 0 or more have enough equal words. For each end,
+    the first start from which the gain is not negative gives the longest one.
     """
     first = max(0, -shift)
     same = document[first + shift : shift + len(item)] == item[first : len(document) - shift]
-    gain = np.concatenate([[0.0], np.cumsum(np.where(same, 1 - SAME_SHARE, -SAME_SHARE))])
-    low = np.minimum.accumulate(gain)
-    end = int(np.argmax(gain - low))
-    start = int(np.argmin(gain[: end + 1]))
-    equal = int(same[start:end].sum())
-    return (first + shift + start, end - start, equal) if equal >= LEAST_SAME else None
+    gain = np.concatenate([[0], np.cumsum(np.where(same, 1, -SAME_PER_CHANGE))])
+    equal = np.concatenate([[0], np.cumsum(same)])
+    starts = np.searchsorted(-np.minimum.accumulate(gain), -gain)
+    end = int(np.argmax(equal - equal[starts]))
+    start, n_same = int(starts[end]), int(equal[end] - equal[starts[end]])
+    if n_same < LEAST_SAME:
+        return None
+    start += int(np.argmax(same[start:end]))
+    return first + shift + start, end - start, n_same
 
 
 def search_block(words: Words, benchmark: Benchmark) -> Iterator[tuple[int, int, int, int, int]]:
@@ -88,7 +92,7 @@ def search_block(words: Words, benchmark: Benchmark) -> Iterator[tuple[int, int,
         for place, a, b in zip(at[low < high].tolist(), low[low < high].tolist(), high[low < high].tolist(), strict=True):
             document = int(np.searchsorted(words.bounds, place, side="right")) - 1
             first, last = words.bounds[document : document + 2]
-            if place + SPAN > last:
+            if place + len(mask) > last:
                 continue
             for begin in begins[a:b].tolist():
                 item = int(np.searchsorted(benchmark.words.bounds, begin, side="right")) - 1
