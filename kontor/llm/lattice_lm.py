@@ -26,8 +26,6 @@ from kontor.llm.storage import saved
 DISCOUNT = 0.6
 #: How many words of a text weigh as much as what the corpus says.
 PRIOR_WORDS = 150
-#: Longest piece in bytes.
-LONGEST_PIECE = 6
 #: Words seen so often in training are taken as whole words alone; the lattice would add next to nothing.
 WELL_KNOWN = 20
 #: Chunks whose use of pieces is added up at a time.
@@ -38,15 +36,16 @@ STATISTICS, PIECE_USE = -1, -2
 
 
 class Pieces(NamedTuple):
-    """Sorted piece hashes, their log probabilities, and the log chance that a piece ends a word."""
+    """Sorted piece hashes, their log probabilities, the log chance that a piece ends a word, and the hashes of all that pieces begin with."""
 
     hashes: np.ndarray
     logs: np.ndarray
     stop: float
+    prefixes: np.ndarray
 
 
 def read_pieces(tokenizer_dir: str | None = None) -> Pieces:
-    """Short pieces of the vocabulary and all single bytes, scored by the vocabulary's order."""
+    """All pieces of the vocabulary and all single bytes, scored by the vocabulary's order."""
     definition = json.loads(read_definition(tokenizer_dir))
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     letters = {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in visible)}
@@ -54,47 +53,76 @@ def read_pieces(tokenizer_dir: str | None = None) -> Pieces:
     ranked = sorted((i, token.removesuffix(WORD_END)) for token, i in definition["model"]["vocab"].items() if token not in special)
     pieces = dict.fromkeys(bytes([b]) for b in range(256))
     pieces |= dict.fromkeys(bytes(letters[c] for c in token) for _, token in ranked)
-    known = [p for p in pieces if 0 < len(p) <= LONGEST_PIECE]
-    data, ends = np.frombuffer(b"".join(known), np.uint8), np.cumsum([len(p) for p in known])
-    hashes, first = np.unique(span_hashes(prefix_hashes(LOWER[data]), ends - [len(p) for p in known], ends), return_index=True)
+    known = [p for p in pieces if p]
+    data, size = np.frombuffer(b"".join(known), np.uint8), np.array([len(p) for p in known])
+    sums, ends = prefix_hashes(LOWER[data]), np.cumsum(size)
+    hashes, first = np.unique(span_hashes(sums, ends - size, ends), return_index=True)
+    prefixes = np.unique(span_hashes(sums, np.repeat(ends - size, size), np.arange(len(data)) + 1))
     weight = 1 / (first + 10.0)
-    return Pieces(hashes, np.log(weight / weight.sum()), np.log(0.3))
+    return Pieces(hashes, np.log(weight / weight.sum()), np.log(0.3), prefixes)
 
 
-def word_lattices(sums: np.ndarray, start: np.ndarray, end: np.ndarray, pieces: Pieces, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of each word over all its segmentations, and with counts the expected use of each piece."""
-    out, used = np.zeros(len(start)), np.zeros(len(pieces.hashes) + 1)
-    maybe = np.zeros(1 << 20, bool)
-    maybe[(pieces.hashes >> np.uint64(44)).astype(np.int64)] = True
-    going = np.log1p(-np.exp(pieces.stop))
+def _filter(hashes: np.ndarray) -> np.ndarray:
+    """A table that tells by their upper bits which hashes may be among the given ones."""
+    maybe = np.zeros(1 << 22, bool)
+    maybe[(hashes >> np.uint64(42)).astype(np.int64)] = True
+    return maybe
+
+
+def _arcs(sums: np.ndarray, start: np.ndarray, end: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every piece at every place of every word: number of the word, place in it, length and number of the piece.
+
+    A place is read on only as long as some piece begins like what was read.
+    """
+    begins, maybe = _filter(pieces.prefixes), _filter(pieces.hashes)
     size = end - start
-    order = np.argsort(size, kind="stable")
-    cuts = np.flatnonzero(np.diff(size[order], prepend=-1)).tolist()
-    for a, b in zip(cuts, [*cuts[1:], len(order)], strict=True):
-        rows, length = order[a:b], int(size[order[a]])
-        forward, arcs = np.full((length + 1, len(rows)), -np.inf), []
-        forward[0] = 0
-        for i in range(1, length + 1):
-            for n in range(1, min(i, LONGEST_PIECE) + 1):
-                hashes = span_hashes(sums, start[rows] + i - n, start[rows] + i)
-                at = np.flatnonzero(maybe[(hashes >> np.uint64(44)).astype(np.int64)])
-                piece = np.minimum(np.searchsorted(pieces.hashes, hashes[at]), len(pieces.hashes) - 1)
-                found = pieces.hashes[piece] == hashes[at]
-                at, piece = at[found], piece[found]
-                cost = pieces.logs[piece] + (pieces.stop if i == length else going)
-                forward[i, at] = np.logaddexp(forward[i, at], forward[i - n, at] + cost)
-                if counts is not None:
-                    arcs.append((i, n, at, piece, cost))
-        out[rows] = forward[length]
-        if counts is not None:
-            backward = np.full_like(forward, -np.inf)
-            backward[length] = 0
-            for i, n, at, piece, cost in reversed(arcs):
-                onward = cost + backward[i, at]
-                share = np.exp(forward[i - n, at] + onward - forward[length, at]) * counts[rows[at]]
-                used += np.bincount(piece, share, minlength=len(used))
-                backward[i - n, at] = np.logaddexp(backward[i - n, at], onward)
-            used[-1] += counts[rows].sum()
+    word = np.repeat(np.arange(len(start)), size)
+    at = np.arange(len(word)) - np.repeat(np.cumsum(size) - size, size) + start[word]
+    found, n = [(np.zeros(0, np.int64),) * 4], 0
+    while len(at):
+        n += 1
+        hashes = span_hashes(sums, at, at + n)
+        upper = (hashes >> np.uint64(42)).astype(np.int64)
+        own = np.flatnonzero(maybe[upper])
+        piece = np.minimum(np.searchsorted(pieces.hashes, hashes[own]), len(pieces.hashes) - 1)
+        same = pieces.hashes[piece] == hashes[own]
+        own, piece = own[same], piece[same]
+        found.append((word[own], at[own] - start[word[own]], np.full(len(own), n), piece))
+        on = begins[upper] & (at + n < end[word])
+        word, at = word[on], at[on]
+    return tuple(np.concatenate(column) for column in zip(*found, strict=True))
+
+
+def word_lattices(sums: np.ndarray, start: np.ndarray, end: np.ndarray, pieces: Pieces, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of each word over all its segmentations, and with counts the expected use of each piece.
+
+    All words step on together: arcs are taken by the place where they end, and then by length, so that
+    no two of a step end at the same node.
+    """
+    used, size = np.zeros(len(pieces.hashes) + 1), end - start
+    word, place, n, piece = _arcs(sums, start, end, pieces)
+    step = (place + n) * (n.max(initial=0) + 1) + n
+    order = np.argsort(step, kind="stable")
+    step, word, place, n, piece = (x[order] for x in (step, word, place, n, piece))
+    first = np.cumsum(size + 1) - size - 1
+    cost = pieces.logs[piece] + np.where(place + n == size[word], pieces.stop, np.log1p(-np.exp(pieces.stop)))
+    begin = first[word] + place
+    stop = begin + n
+    cuts = np.flatnonzero(np.diff(step, prepend=-1)).tolist()
+    steps = [slice(a, b) for a, b in zip(cuts, [*cuts[1:], len(step)], strict=True)]
+    forward = np.full(int((size + 1).sum()), -np.inf)
+    forward[first] = 0
+    for own in steps:
+        forward[stop[own]] = np.logaddexp(forward[stop[own]], forward[begin[own]] + cost[own])
+    out = forward[first + size]
+    if counts is not None:
+        backward = np.full_like(forward, -np.inf)
+        backward[first + size] = 0
+        for own in reversed(steps):
+            backward[begin[own]] = np.logaddexp(backward[begin[own]], cost[own] + backward[stop[own]])
+        share = np.exp(forward[begin] + cost + backward[stop] - out[word]) * counts[word]
+        used += np.bincount(piece, share, minlength=len(used))
+        used[-1] += counts.sum()
     return out, used
 
 
@@ -219,7 +247,7 @@ def _learned(use: DataFrame, pieces: Pieces) -> Pieces:
         groups //= ADDED_CHUNKS
     used = np.sum([np.frombuffer(r["keys"], float) for r in use.collect()] or [np.zeros(len(pieces.hashes) + 1)], axis=0)
     share = (used[:-1] + 0.01) / (used[:-1] + 0.01).sum()
-    return Pieces(pieces.hashes, np.log(share), float(np.log(np.clip(used[-1] / max(used[:-1].sum(), 1), 0.01, 0.99))))
+    return pieces._replace(logs=np.log(share), stop=float(np.log(np.clip(used[-1] / max(used[:-1].sum(), 1), 0.01, 0.99))))
 
 
 def held_out() -> Column:
