@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from kontor.llm import bpe, decontaminate, language, ngram_join, secret_scan
 from kontor.llm.storage import shared_folder
 
-#: A text whose best language has a smaller share of its words isn't in any of the known languages.
-LEAST_SHARE = 0.3
+#: A text that fits its best language less than this isn't in any of the known languages; new texts in one fit it by about 1.
+LEAST_FIT = 0.7
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -25,8 +25,8 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, null texts, and texts in none of the languages that docs names."""
-    found = language.identify(docs, language.learn_languages(docs))
-    return _without(docs, found.filter((F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < LEAST_SHARE)))
+    found = language.identify(docs, language.learn_languages(docs), with_fit=True)
+    return _without(docs, found.filter((F.col("lang_pred") == language.UNDETERMINED) | (F.col("fit") < LEAST_FIT)))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,6 +28,13 @@ GRAMS = (2, 3)
 #: A lexicon lists the words that occur at least so often in one language and mostly there.
 LEXICON_COUNT = 5
 BLOCK_BYTES = 8_000_000
+#: Bytes of the n-grams that tell whether a text is in any learned language, and how many of them a word counts for at most.
+FIT_GRAM = 4
+FIT_WORD = 20
+#: A text's fit starts from so many n-grams that speak for it, so that a few odd words decide nothing.
+FIT_PRIOR = 5
+LETTER = np.zeros(256, bool)
+LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
 class Model(NamedTuple):
@@ -36,6 +43,48 @@ class Model(NamedTuple):
     entries: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
+    #: Sorted n-grams of the training texts, and for each language the share of them in texts that are new.
+    grams: np.ndarray
+    usual: np.ndarray
+
+
+def word_grams(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the n-grams of FIT_GRAM letter bytes in each word, and the word of each; a shorter word is one n-gram.
+
+    Digits and signs are left out, since numbers and keys are in no language.
+    """
+    size = np.minimum(end - start, FIT_GRAM)
+    count = end - start - size + 1
+    word = np.repeat(np.arange(len(start)), count)
+    at = np.arange(len(word)) - np.repeat(np.cumsum(count) - count, count) + start[word]
+    letters = np.concatenate([[0], np.cumsum(LETTER[data])])
+    plain = letters[at + size[word]] - letters[at] == size[word]
+    at, word = at[plain], word[plain]
+    return span_hashes(prefix_hashes(LOWER[data]), at, at + size[word]), word
+
+
+def known_grams(data: np.ndarray, words: Words, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many n-grams each text of a block has, and how many of them are among the given ones."""
+    _, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
+    hashes, word = word_grams(data, words.start[first], words.end[first])
+    at = np.minimum(np.searchsorted(grams, hashes), max(0, len(grams) - 1))
+    known = grams[at] == hashes if len(grams) else np.zeros(len(hashes), bool)
+    count = np.bincount(word, minlength=len(first))
+    weight = np.minimum(count, FIT_WORD)
+    values = weight[place], (weight * np.bincount(word, known, minlength=len(first)) / np.maximum(count, 1))[place]
+    sums = [np.concatenate([[0], np.cumsum(v)]) for v in values]
+    return tuple(s[words.bounds[1:]] - s[words.bounds[:-1]] for s in sums)
+
+
+def _usual_shares(data: np.ndarray, words: Words, labels: np.ndarray, languages: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of all texts, and how many of a new text's are known: each half of the texts is new to the other."""
+    hashes, word = word_grams(data, words.start, words.end)
+    half = (np.searchsorted(words.bounds, word, side="right") - 1) % 2
+    share = np.zeros(len(labels))
+    for k in (0, 1):
+        every, known = known_grams(data, words, np.unique(hashes[half != k]))
+        share[k::2] = (known / np.maximum(every, 1))[k::2]
+    return np.unique(hashes), np.array([np.median(share[labels == n]) for n in range(languages)])
 
 
 def word_features(data: np.ndarray, words: Words, lexicon: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -115,12 +164,13 @@ def _mixed(words: Words, labels: np.ndarray, rng: np.random.Generator) -> tuple[
 def learn(texts: list[str], languages: list[str]) -> Model:
     """Fit the field to texts of known language by adaptive gradient ascent of its likelihood."""
     names = sorted(set(languages))
-    empty = Model(names, np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros((FEATURES, max(1, len(names)))), np.zeros((max(1, len(names)),) * 2))
+    empty = Model(names, np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros((FEATURES, max(1, len(names)))), np.zeros((max(1, len(names)),) * 2), np.zeros(0, np.uint64), np.zeros(len(names)))
     if not any(t.strip() for t in texts):
         return empty
     (_, _, data, offsets), *_ = text_blocks(pa.array(texts, pa.string()), limit=1 << 62)
     words = block_words(data, offsets)
-    order, truth = _mixed(words, np.array([names.index(x) for x in languages]), np.random.default_rng(7))
+    labels = np.array([names.index(x) for x in languages])
+    order, truth = _mixed(words, labels, np.random.default_rng(7))
     known, place = np.unique(words.hashes[order], return_inverse=True)
     counts = np.bincount(place * len(names) + truth, minlength=len(known) * len(names)).reshape(-1, len(names))
     listed = (counts.max(axis=1) >= LEXICON_COUNT) & (2 * counts.max(axis=1) > counts.sum(axis=1))
@@ -145,7 +195,7 @@ def learn(texts: list[str], languages: list[str]) -> Model:
         slope = moves - together - 0.1 * transitions
         seen[1] += slope**2
         transitions += 0.3 * slope / np.sqrt(seen[1])
-    return Model(names, lexicon, entries, weights.astype(np.float32), transitions)
+    return Model(names, lexicon, entries, weights.astype(np.float32), transitions, *_usual_shares(data, words, labels, len(names)))
 
 
 def shares_of_languages(data: np.ndarray, offsets: np.ndarray, model: Model) -> np.ndarray:
@@ -187,12 +237,20 @@ def has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
-def identify(docs: DataFrame, model: Model) -> DataFrame:
+def fits(data: np.ndarray, offsets: np.ndarray, best: np.ndarray, model: Model) -> np.ndarray:
+    """How well each text of a block fits its best language: about 1 for a text in it, less for one in no learned language."""
+    every, known = known_grams(data, block_words(data, offsets), model.grams)
+    usual = np.append(model.usual, 0)[best]
+    return np.where(usual > 0, (known / np.where(usual > 0, usual, 1) + FIT_PRIOR) / (every + FIT_PRIOR), 1.0)
+
+
+def identify(docs: DataFrame, model: Model, with_fit: bool = False) -> DataFrame:
     """Label every text of (doc_id, text): (doc_id, lang_pred, score), score being that language's share.
 
     A text that is null or has no letter, and every text if no language was learned, is `und` with
     score 0. Each row returns one row, also repeated ones and those with a null doc_id. Extra columns
-    are ignored.
+    are ignored. The shares of a text sum to 1 whatever its language; with_fit adds the column fit, the
+    share of its n-grams that training texts hold against what is usual for new texts of that language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -205,10 +263,11 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 shares = np.hstack([shares_of_languages(data, offsets, model), np.zeros((last - first, 1))])
                 best = np.where(letters[first:last] & (shares.max(axis=1) > 0), shares.argmax(axis=1), len(names) - 1)
                 score = np.minimum(shares[np.arange(last - first), best], 1.0)
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, last - first), pa.array(names[best], pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
+                columns = {"doc_id": batch["doc_id"].slice(first, last - first), "lang_pred": pa.array(names[best], pa.string()), "score": pa.array(score)}
+                yield pa.RecordBatch.from_pydict(columns | ({"fit": pa.array(fits(data, offsets, best, model))} if with_fit else {}))
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn("letters", has_letter())
-    return rows.mapInArrow(label, "doc_id long, lang_pred string, score double")
+    return rows.mapInArrow(label, "doc_id long, lang_pred string, score double" + ", fit double" * with_fit)
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
