@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.llm.spans import LOWER, SPACE, block_words, mix, prefix_hashes, span_hashes, text_blocks
+from kontor.llm.storage import saved
 
 GOOD, BAD, ABSTAIN = 0, 1, 2
 #: Insults, by what they are said of.
@@ -24,6 +25,10 @@ CONTEMPT = "stupid pathetic worthless disgusting trash dumb garbage useless"
 FEATURES = 1 << 17
 #: Documents that the scorer is fitted on, about.
 FITTED_TEXTS = 4_000
+#: As many texts of each vote pattern that means a bad text are fitted in any case, if there are so many.
+FITTED_BAD = 250
+#: Sampling keys are whole numbers below this.
+KEYS = 1 << 62
 #: The feature that holds how many words repeat the one before.
 REPEATED = 0
 ROUNDS = 150
@@ -114,51 +119,83 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.
     return bad
 
 
-def fit(owner: np.ndarray, feature: np.ndarray, value: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Weights of a logistic scorer, the last one its constant, by adaptive gradient descent."""
+def fit(owner: np.ndarray, feature: np.ndarray, value: np.ndarray, targets: np.ndarray, stands_for: np.ndarray) -> np.ndarray:
+    """Weights of a logistic scorer, the last one its constant, by adaptive gradient descent.
+
+    Each text counts for as many as it stands for. A feature's slope is taken relative to what its own
+    texts stand for, so that one which only rare texts have still gets its full weight.
+    """
     weights, seen = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 1e-2)
     count, share = np.bincount(feature, minlength=FEATURES), targets.mean()
     leaning = np.bincount(feature, targets[owner] - share, minlength=FEATURES) / np.sqrt(np.maximum(count, 1) * max(share * (1 - share), 1e-9))
     common = np.append((count >= LEAST_TEXTS) & (np.abs(leaning) >= LEAST_LEANING), True)
+    scale = np.append(np.bincount(feature, stands_for[owner], minlength=FEATURES) / np.maximum(count, 1), stands_for.mean())
+    scale[scale == 0] = 1
     for _ in range(ROUNDS):
         scores = np.bincount(owner, weights[feature] * value, minlength=len(targets)) + weights[-1]
-        missing = (1 / (1 + np.exp(-np.clip(scores, -30, 30))) - targets) * (1 + targets)
-        slope = common * np.append(np.bincount(feature, missing[owner] * value, minlength=FEATURES), missing.sum()) + 0.05 * weights
+        missing = (1 / (1 + np.exp(-np.clip(scores, -30, 30))) - targets) * (1 + targets) * stands_for
+        slope = common * np.append(np.bincount(feature, missing[owner] * value, minlength=FEATURES), missing.sum()) / scale + 0.05 * weights
         seen += slope**2
         weights -= 0.5 * slope / np.sqrt(seen)
     return weights
 
 
 def vote_patterns(docs: DataFrame) -> DataFrame:
-    """How many texts of (text) have each pattern of votes, for each fault; at most 3 ** labellers rows."""
+    """How many texts of (text, key) have each pattern of votes, for each fault, and the smallest keys of these texts.
+
+    Each task returns at most 3 ** labellers rows for each fault, with up to 2 * FITTED_BAD keys each.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = {}
         for batch in batches:
-            for _, _, data, offsets in text_blocks(batch["text"]):
+            every = batch["key"].to_numpy()
+            for first, last, data, offsets in text_blocks(batch["text"]):
                 for fault, votes in describe(data, offsets)[0].items():
-                    patterns, n = np.unique(votes, axis=0, return_counts=True)
-                    names = ["".join(map(str, p)) for p in patterns.tolist()]
-                    yield pa.RecordBatch.from_arrays([pa.array([fault] * len(n)), pa.array(names), pa.array(n)], ["fault", "pattern", "n"])
+                    patterns, place = np.unique(votes, axis=0, return_inverse=True)
+                    for k, pattern in enumerate(patterns.tolist()):
+                        own = every[first:last][place.ravel() == k]
+                        n, keys = found.get((fault, *pattern), (0, own[:0]))
+                        found[fault, *pattern] = n + len(own), np.sort(np.concatenate([keys, own]))[: 2 * FITTED_BAD]
+        if found:
+            names = ["".join(map(str, pattern)) for _, *pattern in found]
+            columns = [pa.array([fault for fault, *_ in found]), pa.array(names), pa.array([n for n, _ in found.values()]), pa.array([keys.tolist() for _, keys in found.values()], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["fault", "pattern", "n", "keys"])
 
-    return docs.select("text").mapInArrow(count, "fault string, pattern string, n long").groupBy("fault", "pattern").agg(F.sum("n").alias("n"))
+    return docs.select("text", "key").mapInArrow(count, "fault string, pattern string, n long, keys array<long>")
 
 
 def learn_scorers(docs: DataFrame) -> dict[str, np.ndarray]:
-    """Fit one scorer for each fault on about FITTED_TEXTS documents; vote counts cover all of them."""
-    rows = vote_patterns(docs).collect()
-    total = sum(r["n"] for r in rows) / len(FAULTS)
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < min(1.0, FITTED_TEXTS / max(total, 1)) * 1_000_000
-    sample = [r["text"] for r in docs.filter(chosen).filter("length(text) <= 100000").orderBy("doc_id").collect()]
+    """Fit one scorer for each fault on about FITTED_TEXTS documents; vote counts cover all of them.
+
+    Where a vote pattern means a bad text, up to about FITTED_BAD documents that have it are added, and
+    each fitted text stands for as many as its chance to be drawn says.
+    """
+    docs = docs.withColumn("key", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2))
+    found = saved(vote_patterns(docs))
+    rows = found.groupBy("fault", "pattern").agg(F.sum("n").alias("n")).collect()
+    drawn = min(1.0, FITTED_TEXTS / max(sum(r["n"] for r in rows) / len(FAULTS), 1))
+    likely, chance = {}, {}
+    for fault in FAULTS:
+        own = sorted((r["pattern"], r["n"]) for r in rows if r["fault"] == fault)
+        bad = estimate(np.array([[int(v) for v in p] for p, _ in own]), np.array([n for _, n in own], float)) if own else []
+        for (pattern, n), share in zip(own, bad, strict=True):
+            likely[fault, pattern] = share
+            chance[fault, pattern] = max(drawn, min(1.0, FITTED_BAD / n)) if share > 0.5 else drawn
+    more = [(*names, int(c * KEYS)) for names, c in chance.items() if c > drawn]
+    limits = docs.sparkSession.createDataFrame(more, "fault string, pattern string, below long")
+    added = found.join(F.broadcast(limits), ["fault", "pattern"]).select(F.explode("keys").alias("key"), "below").filter("key < below").select("key").distinct()
+    chosen = docs.filter(F.col("key") < int(drawn * KEYS)).unionByName(docs.filter(F.col("key") >= int(drawn * KEYS)).join(F.broadcast(added), "key", "left_semi").select(docs.columns))
+    sample = [r["text"] for r in chosen.filter("length(text) <= 100000").orderBy("doc_id", "key").select("text").collect()]
     if not sample:
         return {fault: np.zeros(FEATURES + 1) for fault in FAULTS}
     (_, _, data, offsets), = text_blocks(pa.array(sample, pa.string()), limit=1 << 62)
     votes, owner, feature, value = describe(data, offsets)
+    names = {fault: ["".join(map(str, v)) for v in votes[fault].tolist()] for fault in FAULTS}
+    drawn_with = np.max([[chance.get((fault, p), drawn) for p in names[fault]] for fault in FAULTS], axis=0)
     scorers = {}
     for fault in FAULTS:
-        own = sorted((r["pattern"], r["n"]) for r in rows if r["fault"] == fault)
-        bad = estimate(np.array([[int(v) for v in p] for p, _ in own]), np.array([n for _, n in own], float))
-        likely = dict(zip((p for p, _ in own), bad, strict=True))
-        scorers[fault] = fit(owner, feature, value, np.array([likely.get("".join(map(str, v)), 0.5) for v in votes[fault].tolist()]))
+        scorers[fault] = fit(owner, feature, value, np.array([likely.get((fault, p), 0.5) for p in names[fault]]), drawn / drawn_with)
     return scorers
 
 
