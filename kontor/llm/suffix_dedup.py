@@ -1,12 +1,11 @@
 """Long strings that occur more than once in a corpus, removed wherever they stand.
 
-This sorts suffixes, but only those that can repeat. Every window of WINDOW bytes is represented by
-an anchor, the string inside it with the smallest hash; equal windows have equal anchors. Windows in a
-row that share an anchor form a run. Whole runs are compared first, over the corpus. Suffixes are
-then taken only from runs whose anchor also stands in a different run: they are range-partitioned by
-their leading bytes with sampled splitters, sorted in each bucket by leading bytes and then by a hash
-of the window, and equal neighbours found. Equal suffixes have equal leading bytes, so none lie on
-two sides of a splitter.
+Repeats are found by anchors and window hashes; no suffix is sorted or compared with its neighbour.
+Every window of WINDOW bytes is represented by an anchor, the string inside it with the smallest hash;
+equal windows have equal anchors. Windows in a row that share an anchor form a run. Whole runs are
+compared first, by hash over the corpus. Single windows are then taken only from runs whose anchor also
+stands in a different run: their leading bytes choose a bucket by sampled splitters, and each bucket
+counts the 64-bit hashes of its windows. Equal windows have equal leading bytes, so they share a bucket.
 """
 
 from __future__ import annotations
