@@ -88,12 +88,18 @@ def written(spans: Column) -> Column:
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """Replace every live credential in the texts of a document table, and leave examples and the rest."""
-    live = F.filter("spans", lambda s: s["live"])
-    values = F.array_sort(F.array_distinct(F.transform(live, lambda s: s["value"])), lambda a, b: F.length(b) - F.length(a))
-    found = find_secrets(docs).select("doc_id", values.alias("secret_values")).filter(F.size("secret_values") > 0).dropDuplicates(["doc_id"])
+    """Replace every live credential in the texts of a document table, and leave examples and the rest.
+
+    Rows are told apart by a hash of doc_id and text, so those with a null or repeated doc_id are
+    masked too. Should two rows share a hash, each has the values of both replaced.
+    """
+    key = F.xxhash64("doc_id", "text")
+    live = F.transform(F.filter("spans", lambda s: s["live"]), lambda s: s["value"])
+    found = find_secrets(docs.select(key.alias("doc_id"), "text", "source")).select(F.col("doc_id").alias("secret_key"), live.alias("found")).filter(F.size("found") > 0)
+    values = F.array_sort(F.array_distinct(F.flatten(F.collect_set("found"))), lambda a, b: F.length(b) - F.length(a))
+    found = found.groupBy("secret_key").agg(values.alias("secret_values"))
     clean = F.aggregate("secret_values", F.col("text"), lambda text, value: F.replace(text, value, F.lit(REPLACEMENT)))
-    masked = docs.join(found, "doc_id", "left").withColumn("text", F.when(F.col("secret_values").isNull(), F.col("text")).otherwise(clean))
+    masked = docs.join(found, key == F.col("secret_key"), "left").withColumn("text", F.when(F.col("secret_values").isNull(), F.col("text")).otherwise(clean))
     return masked.select(docs.columns)
 
 
