@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.llm.spans import PLACES, Words, block_words, mix, text_blocks
+from kontor.llm.spans import PLACES, Words, block_words, mix, powers, text_blocks
 
 #: Which words of a window each seed reads (1) and which it ignores (0). Every overlap that the two
 #: thresholds below allow agrees on one of these seeds, wherever its changed words stand.
@@ -38,13 +38,25 @@ def seeds(words: Words, mask: str) -> np.ndarray:
     return mix(out)
 
 
+def sequences(words: Words, size: int) -> np.ndarray:
+    """The hash of each run of so many words; runs may cross texts, which the caller sorts out."""
+    out = np.zeros(max(0, len(words.hashes) - size + 1), np.uint64)
+    for place, factor in enumerate(powers(size)):
+        out += words.hashes[place : place + len(out)] * factor
+    return mix(out)
+
+
 class Benchmark(NamedTuple):
-    """Words of the items, and for each mask their sorted seeds with the word where each begins."""
+    """Words of the items, and for each mask their sorted seeds with the word where each begins.
+
+    short has the items of fewer than LEAST_SAME words: for each length, sorted hashes and item numbers.
+    """
 
     ids: np.ndarray
     words: Words
     seeds: list[tuple[np.ndarray, np.ndarray]]
     maybe: np.ndarray
+    short: list[tuple[int, np.ndarray, np.ndarray]]
 
 
 def index_items(ids: list[int], texts: list[str]) -> Benchmark:
@@ -59,7 +71,13 @@ def index_items(ids: list[int], texts: list[str]) -> Benchmark:
         at = at[np.argsort(found[at], kind="stable")]
         tables.append((found[at], at))
         maybe[(found[at] >> np.uint64(42)).astype(np.int64)] = True
-    return Benchmark(np.array(ids, np.int64), words, tables, maybe)
+    size, short = np.diff(words.bounds), []
+    for n in np.unique(size[(size > 0) & (size < LEAST_SAME)]).tolist():
+        items = np.flatnonzero(size == n)
+        found = sequences(words, n)[words.bounds[items]]
+        order = np.argsort(found, kind="stable")
+        short.append((n, found[order], items[order]))
+    return Benchmark(np.array(ids, np.int64), words, tables, maybe, short)
 
 
 def overlap(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int] | None:
@@ -104,6 +122,14 @@ def search_block(words: Words, benchmark: Benchmark) -> Iterator[tuple[int, int,
                 hit = overlap(words.hashes[first:last], benchmark.words.hashes[start:end], int(shift))
                 if hit and hit[2] > best.get((document, item), (0, 0, 0))[2]:
                     best[document, item] = hit
+    for n, known, items in benchmark.short:
+        found = sequences(words, n)
+        low, high = np.searchsorted(known, found), np.searchsorted(known, found, side="right")
+        for place in np.flatnonzero(low < high).tolist():
+            document = int(np.searchsorted(words.bounds, place, side="right")) - 1
+            if place + n <= words.bounds[document + 1]:
+                for item in items[low[place] : high[place]].tolist():
+                    best.setdefault((document, item), (place - int(words.bounds[document]), n, n))
     for (document, item), hit in best.items():
         yield document, int(benchmark.ids[item]), *hit
 
@@ -113,8 +139,8 @@ def find_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     Returns one row for each document and item that overlap, with the longest overlap: doc_id,
     item_id, first_word (from 0), n_words and n_same, how many of them are equal. Words are compared
-    without regard to case. Null or empty texts, and items of fewer than LEAST_SAME words,
-    overlap with nothing. Repeated rows are each searched; extra columns are ignored.
+    without regard to case. Items of fewer than LEAST_SAME words are found where all their words stand
+    in a row, so an item of one word is found wherever that word is. Null or empty texts overlap with nothing. Repeated rows are each searched; extra columns are ignored.
     """
     items = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).filter("text is not null and item_id is not null")
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
