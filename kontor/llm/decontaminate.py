@@ -17,12 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.llm.spans import PLACES, Words, block_words, mix, powers, text_blocks
-
-#: Which words of a window each seed reads (1) and which it ignores (0). Every overlap that the two
-#: thresholds below allow agrees on one of these seeds, wherever its changed words stand.
-MASKS = ("111011", "11111")
-#: Fewest equal words of an overlap, and how many of them it needs for each changed one: 80 % are equal.
+from kontor.llm.spans import PLACES, Words, block_words, mix, text_blocks
+
+#: Which words of a window each seed reads (1) and which it ignores (0), for items of at least so many
+#: words. Every overlap that the two thresholds below allow agrees on one of these seeds, wherever its
+#: changed words stand; short items need shorter seeds for that.
+MASKS = {12: ("111011", "11111"), 3: ("111", "1101"), 1: ("1",)}
+#: Fewest equal words of an overlap, or 80 % of an item's words if that is less; and how many equal words
+#: each changed one needs, so that 80 % of the overlap are equal.
 LEAST_SAME = 12
 SAME_PER_CHANGE = 4
 #: Benchmark text that is held in memory at a time; a larger benchmark is searched in blocks.
@@ -38,25 +40,13 @@ def seeds(words: Words, mask: str) -> np.ndarray:
     return mix(out)
 
 
-def sequences(words: Words, size: int) -> np.ndarray:
-    """The hash of each run of so many words; runs may cross texts, which the caller sorts out."""
-    out = np.zeros(max(0, len(words.hashes) - size + 1), np.uint64)
-    for place, factor in enumerate(powers(size)):
-        out += words.hashes[place : place + len(out)] * factor
-    return mix(out)
-
-
 class Benchmark(NamedTuple):
-    """Words of the items, and for each mask their sorted seeds with the word where each begins.
-
-    short has the items of fewer than LEAST_SAME words: for each length, sorted hashes and item numbers.
-    """
+    """Words of the items, and for each mask their sorted seeds with the word where each begins."""
 
     ids: np.ndarray
     words: Words
-    seeds: list[tuple[np.ndarray, np.ndarray]]
+    seeds: list[tuple[str, np.ndarray, np.ndarray]]
     maybe: np.ndarray
-    short: list[tuple[int, np.ndarray, np.ndarray]]
 
 
 def index_items(ids: list[int], texts: list[str]) -> Benchmark:
@@ -64,20 +54,19 @@ def index_items(ids: list[int], texts: list[str]) -> Benchmark:
     (_, _, content, offsets), *_ = text_blocks(pc.utf8_lower(data), limit=1 << 62)
     words = block_words(content, offsets)
     text = np.searchsorted(words.bounds, np.arange(len(words.hashes)), side="right") - 1
-    tables, maybe = [], np.zeros(1 << 22, bool)
-    for mask in MASKS:
-        found = seeds(words, mask)
-        at = np.flatnonzero(text[: len(found)] == text[len(mask) - 1 :]) if len(found) else np.zeros(0, np.int64)
-        at = at[np.argsort(found[at], kind="stable")]
-        tables.append((found[at], at))
-        maybe[(found[at] >> np.uint64(42)).astype(np.int64)] = True
-    size, short = np.diff(words.bounds), []
-    for n in np.unique(size[(size > 0) & (size < LEAST_SAME)]).tolist():
-        items = np.flatnonzero(size == n)
-        found = sequences(words, n)[words.bounds[items]]
-        order = np.argsort(found, kind="stable")
-        short.append((n, found[order], items[order]))
-    return Benchmark(np.array(ids, np.int64), words, tables, maybe, short)
+    size = np.diff(words.bounds)[text]
+    tables, maybe, below = [], np.zeros(1 << 22, bool), np.inf
+    for least, masks in MASKS.items():
+        for mask in masks:
+            found = seeds(words, mask)
+            n = len(found)
+            at = np.flatnonzero((text[:n] == text[len(mask) - 1 :]) & (size[:n] >= least) & (size[:n] < below)) if n else np.zeros(0, np.int64)
+            at = at[np.argsort(found[at], kind="stable")]
+            maybe[(found[at] >> np.uint64(42)).astype(np.int64)] = True
+            if len(at):
+                tables.append((mask, found[at], at))
+        below = least
+    return Benchmark(np.array(ids, np.int64), words, tables, maybe)
 
 
 def overlap(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int] | None:
@@ -94,7 +83,7 @@ def overlap(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, in
     starts = np.searchsorted(-np.minimum.accumulate(gain), -gain)
     end = int(np.argmax(equal - equal[starts]))
     start, n_same = int(starts[end]), int(equal[end] - equal[starts[end]])
-    if n_same < LEAST_SAME:
+    if n_same < min(LEAST_SAME, len(item) - len(item) // (SAME_PER_CHANGE + 1)):
         return None
     start += int(np.argmax(same[start:end]))
     return first + shift + start, end - start, n_same
@@ -103,7 +92,7 @@ def overlap(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, in
 def search_block(words: Words, benchmark: Benchmark) -> Iterator[tuple[int, int, int, int, int]]:
     """Overlaps of a block of documents: document number, item id, first word, words, equal words."""
     tried, best = set(), {}
-    for mask, (known, begins) in zip(MASKS, benchmark.seeds, strict=True):
+    for mask, known, begins in benchmark.seeds:
         found = seeds(words, mask)
         at = np.flatnonzero(benchmark.maybe[(found >> np.uint64(42)).astype(np.int64)])
         low, high = np.searchsorted(known, found[at]), np.searchsorted(known, found[at], side="right")
@@ -122,14 +111,6 @@ def search_block(words: Words, benchmark: Benchmark) -> Iterator[tuple[int, int,
                 hit = overlap(words.hashes[first:last], benchmark.words.hashes[start:end], int(shift))
                 if hit and hit[2] > best.get((document, item), (0, 0, 0))[2]:
                     best[document, item] = hit
-    for n, known, items in benchmark.short:
-        found = sequences(words, n)
-        low, high = np.searchsorted(known, found), np.searchsorted(known, found, side="right")
-        for place in np.flatnonzero(low < high).tolist():
-            document = int(np.searchsorted(words.bounds, place, side="right")) - 1
-            if place + n <= words.bounds[document + 1]:
-                for item in items[low[place] : high[place]].tolist():
-                    best.setdefault((document, item), (place - int(words.bounds[document]), n, n))
     for (document, item), hit in best.items():
         yield document, int(benchmark.ids[item]), *hit
 
@@ -139,8 +120,9 @@ def find_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     Returns one row for each document and item that overlap, with the longest overlap: doc_id,
     item_id, first_word (from 0), n_words and n_same, how many of them are equal. Words are compared
-    without regard to case. Items of fewer than LEAST_SAME words are found where all their words stand
-    in a row, so an item of one word is found wherever that word is. Null or empty texts overlap with nothing. Repeated rows are each searched; extra columns are ignored.
+    without regard to case. The rule is the same for all items, so one of a single word is found wherever
+    that word is; callers that drop documents leave such items out. Null or empty texts overlap with
+    nothing. Repeated rows are each searched; extra columns are ignored.
     """
     items = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).filter("text is not null and item_id is not null")
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
@@ -148,6 +130,11 @@ def find_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, [_search(docs, items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)) for block in range(blocks)])
 
 
+def with_words(items: DataFrame, least: int) -> DataFrame:
+    """The benchmark items that have at least so many words."""
+    return items.filter(F.size(F.split(F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")), " ")) >= least)
+
+
 def _search(docs: DataFrame, items: DataFrame) -> DataFrame:
     rows = items.distinct().collect()
     shared = docs.sparkSession.sparkContext.broadcast((([r["item_id"] for r in rows]), [r["text"] for r in rows]))
