@@ -17,6 +17,8 @@ from kontor.llm.storage import shared_folder
 
 #: A text that fits its best language less than this isn't in any of the known languages; new texts in one fit it by about 1.
 LEAST_FIT = 0.7
+#: Benchmark items of fewer words are ordinary phrases; they make no document go.
+LEAST_ITEM_WORDS = 8
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -24,8 +26,14 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, null texts, and texts in none of the languages that docs names."""
-    found = language.identify(docs, language.learn_languages(docs), with_fit=True)
+    """Drop texts without letters, null texts, and texts in none of the languages that docs names.
+
+    Where docs names no language that can be learned, all texts with letters stay.
+    """
+    model = language.learn_languages(docs)
+    if not len(model.grams):
+        return docs.filter(language.has_letter())
+    found = language.identify(docs, model, with_fit=True)
     return _without(docs, found.filter((F.col("lang_pred") == language.UNDETERMINED) | (F.col("fit") < LEAST_FIT)))
 
 
@@ -35,8 +43,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark table."""
-    return _without(docs, decontaminate.find_overlaps(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    """Drop documents that hold a passage of a benchmark item of LEAST_ITEM_WORDS words or more."""
+    items = decontaminate.with_words(spark.read.parquet(f"{sf_dir}/benchmark.parquet"), LEAST_ITEM_WORDS)
+    return _without(docs, decontaminate.find_overlaps(docs, items))
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
