@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,3 +29,13 @@ def saved(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once into shared storage and cut its lineage; it survives lost machines."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Like saved(), but as Parquet, of which Spark knows the size.
+
+    For loops: size estimates of checkpoints multiply with every join, until planning alone takes minutes.
+    """
+    path = f"{shared_folder(df.sparkSession)}/kontor-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
