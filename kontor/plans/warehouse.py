@@ -17,7 +17,7 @@ from kontor.functions.calendar import working_day_calendar
 from kontor.operators import dimensions, facts, kpis
 from kontor.rules import DEFAULT_RULES, Rules
 from kontor.session import resolve_as_of, resolve_now
-from kontor.sources.tables import Sources, load_sources
+from kontor.sources.tables import Sources, open_sources
 
 
 class Warehouse:
@@ -35,7 +35,7 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, location: str | None, as_of=None, now=None,
              rules: Rules = DEFAULT_RULES) -> "Warehouse":
-        return cls(spark, load_sources(spark, location), resolve_as_of(spark, as_of), resolve_now(spark, now), rules)
+        return cls(spark, open_sources(spark, location), resolve_as_of(spark, as_of), resolve_now(spark, now), rules)
 
     def at(self, as_of: dt.date, expiry: DataFrame | None = None) -> "Warehouse":
         """The same sources seen from another reference date."""
@@ -96,8 +96,15 @@ class Warehouse:
 
     @cached_property
     def recent_sorting_daily(self) -> DataFrame:
-        """Sorting volume of the recent intake dates (see :attr:`recent_intake`)."""
-        return kpis.order_sorting_daily(self.recent_intake, self.providers, self.sources.order_doc, self.rules)
+        """Sorting volume of the recent intake dates (see :attr:`recent_intake`).
+
+        Only orders paid out on a print date of that intake matter. The first and last of these dates are
+        found at run time and bound the scan of the order table.
+        """
+        printed = self.recent_intake.where("invoice_print_date IS NOT NULL")
+        first, last = (printed.select(f("invoice_print_date")).scalar() for f in (F.min, F.max))
+        orders = self.sources.order_doc.where(F.col("payout_date").between(first, last))
+        return kpis.order_sorting_daily(self.recent_intake, self.providers, orders, self.rules)
 
     @cached_property
     def upcoming_capture_status(self) -> DataFrame:

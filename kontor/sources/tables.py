@@ -8,7 +8,7 @@ Extra columns are dropped, so later scans prune them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,28 +103,32 @@ def read_table(spark: SparkSession, location: str | None, name: str) -> DataFram
     return conform(read_raw(spark, location, name), name, schema)
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The ten typed source tables of the warehouse."""
-
-    order_doc: DataFrame
-    order_intake: DataFrame
-    order_line: DataFrame
-    appointment: DataFrame
-    provider: DataFrame
-    provider_group_assignment: DataFrame
-    counterparty: DataFrame
-    invoice_insurer: DataFrame
-    importfehler: DataFrame
-    zusatzposition: DataFrame
+    """The ten typed source tables of the warehouse; those that aren't given are read when first used."""
+
+    def __init__(self, read: Callable[[str], DataFrame] | None = None, **frames: DataFrame):
+        self._read = read
+        self._frames = frames
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in SOURCE_SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._frames:
+            if self._read is None:
+                raise SourceSchemaError(f"source table {name!r} is missing")
+            self._frames[name] = self._read(name)
+        return self._frames[name]
 
     def items(self):
         return [(name, getattr(self, name)) for name in SOURCE_SCHEMAS]
 
     def replace(self, **frames: DataFrame) -> "Sources":
-        values = dict(self.items())
-        values.update(frames)
-        return Sources(**values)
+        return Sources(self._read, **(self._frames | frames))
+
+
+def open_sources(spark: SparkSession, location: str | None) -> Sources:
+    """The source tables of a location, each read and typed when it is first used."""
+    return Sources(lambda name: read_table(spark, location, name))
 
 
 def load_sources(spark: SparkSession, location: str | None) -> Sources:

@@ -63,12 +63,16 @@ class VersionedTable:
         cur = self.current()
         return None if cur is None else self.spark.read.parquet(cur["location"])
 
+    def next_version(self) -> tuple[int, str]:
+        """Number and folder for the version after the current one."""
+        cur = self.current()
+        version = (cur["version"] + 1) if cur else 1
+        return version, f"{self.path}/versions/v{version:08d}-{uuid.uuid4().hex[:8]}"
+
     def write_version(self, df: DataFrame, sort_by: list[str] | None = None,
                       partitions: int | None = None) -> tuple[int, str, int]:
         """Write ``df`` as the next, not yet published version: (version, location, row count)."""
-        cur = self.current()
-        version = (cur["version"] + 1) if cur else 1
-        location = f"{self.path}/versions/v{version:08d}-{uuid.uuid4().hex[:8]}"
+        version, location = self.next_version()
         out = df
         if partitions:
             out = out.repartition(partitions)
