@@ -148,16 +148,20 @@ def retail_filter(orders: DataFrame, counterparty: DataFrame, rules: Rules = DEF
     return kept.where(F.col("counterparty_id").isNull() | ~any_null)
 
 
+def eligible_orders(fact_orders: DataFrame, counterparty: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Valid, unexported orders whose counterparty is not retail: those whose retention is watched."""
+    return retail_filter(fact_orders.where((F.col("is_gueltiges_order") == 1) & (F.col("exported") == 0)), counterparty, rules)
+
+
 def appointment_days(order_line: DataFrame, appointment: DataFrame, until: dt.date,
                      rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Appointments reduced to ``(order_id, effective_day, last_ts, n)`` for reference dates up to ``until``.
 
     An appointment counts for a reference date ``d`` when its stamp is at most
     ``d`` 00:00, i.e. from its own day on when stamped exactly at midnight and
-    from the next day otherwise: that day is its effective day. Summing ``n``
-    and taking the largest ``last_ts`` over effective days up to ``d`` gives the
-    per-order result of :func:`last_appointments` for ``d``, for any ``d`` up to
-    ``until``, without re-reading the appointments.
+    from the next day otherwise: that day is its effective day. The row with the
+    latest effective day up to ``d`` has the ``last_ts`` that
+    :func:`last_appointments` gives for ``d``, for any ``d`` up to ``until``.
     """
     lo = dt.datetime.combine(rules.plausible_from, dt.time())
     hi = dt.datetime.combine(until, dt.time())
@@ -172,12 +176,6 @@ def appointment_days(order_line: DataFrame, appointment: DataFrame, until: dt.da
             .agg(F.max("last_ts").alias("last_ts"), F.sum("n").alias("n")))
 
 
-def last_appointments_as_of(days: DataFrame, as_of: dt.date) -> DataFrame:
-    """Per order, latest counted stamp and event count for ``as_of`` from :func:`appointment_days`."""
-    return (days.where(F.col("effective_day") <= F.lit(as_of)).groupBy("order_id")
-            .agg(F.max("last_ts").alias("last_ts"), F.sum("n").alias("event_count")))
-
-
 def fact_expiry(fact_orders: DataFrame, order_line: DataFrame, appointment: DataFrame, counterparty: DataFrame,
                 as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per eligible order: last service date, 180-day expiry, days left and expiry status.
@@ -186,14 +184,7 @@ def fact_expiry(fact_orders: DataFrame, order_line: DataFrame, appointment: Data
     have at least one counted appointment.
     """
     last = last_appointments(order_line, appointment, as_of, rules)
-    return fact_expiry_from_last(fact_orders, last, counterparty, as_of, rules)
-
-
-def fact_expiry_from_last(fact_orders: DataFrame, last: DataFrame, counterparty: DataFrame, as_of: dt.date,
-                          rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """:func:`fact_expiry` from per-order ``(order_id, last_ts, event_count)``."""
-    eligible = retail_filter(
-        fact_orders.where((F.col("is_gueltiges_order") == 1) & (F.col("exported") == 0)), counterparty, rules)
+    eligible = eligible_orders(fact_orders, counterparty, rules)
     service = F.to_date("last_ts")
     expired_at = F.date_add(service, rules.retention_days)
     days = F.datediff(expired_at, F.lit(as_of))

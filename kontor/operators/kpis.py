@@ -54,8 +54,8 @@ def _intake_with_provider(intake_fact: DataFrame, providers: DataFrame) -> DataF
 
 
 def order_sorting_daily(intake_fact: DataFrame, providers: DataFrame, order_doc: DataFrame,
-                        rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per cleaned intake date: ``eingang``, ``of_which_sentinel`` and ``sorting`` (manual volume)."""
+                        rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ("intake_date",)) -> DataFrame:
+    """Per cleaned intake date (or ``by``): ``eingang``, ``of_which_sentinel`` and ``sorting`` (manual volume)."""
     elec = electronic_order_keys(order_doc, rules).select(
         "provider_id", F.col("payout_date").alias("invoice_print_date"), F.lit(1).alias("__electronic"))
     base = _intake_with_provider(intake_fact, providers).join(elec, ["provider_id", "invoice_print_date"], "left")
@@ -64,7 +64,7 @@ def order_sorting_daily(intake_fact: DataFrame, providers: DataFrame, order_doc:
               | (F.col("is_sentinel") == 1) | (F.col("source_system_id") > 0))
     manual = F.when(exempt, F.lit(False)).otherwise(F.lit(True))
     n = F.col("count_orders").cast("bigint")
-    return base.groupBy("intake_date").agg(
+    return base.groupBy(*by).agg(
         F.sum(n).alias("eingang"),
         _sum_if(F.col("is_sentinel") == 1, n).cast("bigint").alias("of_which_sentinel"),
         _sum_if(manual, n).cast("bigint").alias("sorting"),
@@ -175,7 +175,8 @@ def capture_status(intake_fact: DataFrame, providers: DataFrame, order_doc: Data
     return with_working_day_offset(shaped, "invoice_print_date", calendar, as_of)
 
 
-def _backlog_measures(status: DataFrame, as_of: dt.date) -> dict[str, Column]:
+def backlog_measures(as_of: dt.date | Column) -> dict[str, Column]:
+    """S1-S3 and D0-D3 as aggregates over the capture status; ``as_of`` may be a column that is grouped by."""
     rel = F.col("working_days_relative")
     future = F.col("invoice_print_date") > F.lit(as_of)
     from_today = F.col("invoice_print_date") >= F.lit(as_of)
@@ -193,14 +194,14 @@ def _backlog_measures(status: DataFrame, as_of: dt.date) -> dict[str, Column]:
 
 def scanning_backlog(status: DataFrame, as_of: dt.date) -> DataFrame:
     """S1-S3 in exactly one row; days off after ``as_of`` (offset 999) count in S3 only."""
-    m = _backlog_measures(status, as_of)
+    m = backlog_measures(as_of)
     return status.agg(*[m[k].alias(k) for k in ("s1_naechste_3_tage", "s2_naechste_6_tage", "s3_gesamt")],
                       F.lit(0).alias("erster_tag_mit_backlog"), F.lit(0).alias("count_tage_mit_backlog"))
 
 
 def capture_backlog(status: DataFrame, as_of: dt.date) -> DataFrame:
     """D0-D3 in exactly one row."""
-    m = _backlog_measures(status, as_of)
+    m = backlog_measures(as_of)
     return status.agg(*[m[k].alias(k) for k in ("d0_heute", "d1_naechste_3_tage", "d2_naechste_6_tage", "d3_gesamt")],
                       F.lit(0).alias("estimated_gross_sum"), F.lit(0).alias("durchschnitt_pro_order"))
 
@@ -314,7 +315,7 @@ def dashboard(spark: SparkSession, intake: DataFrame, status: DataFrame, expiry_
     S and D share one aggregation pass over the capture status.
     """
     latest = intake.agg(F.max_by(F.struct("e1_vorheriger_tag", "e2_letzte_3_tage"), F.col("datum")).alias("e")).scalar()
-    m = _backlog_measures(status, as_of)
+    m = backlog_measures(as_of)
     sd = status.agg(F.struct(*[v.alias(k) for k, v in m.items()]).alias("sd")).scalar()
     v = expiry_one_row.select(F.struct("working_days_to_month_end", "expiringe_vo_gesamt",
                                        "d4_expiringe_vo_ohne_kr").alias("v")).scalar()

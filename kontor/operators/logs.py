@@ -1,4 +1,4 @@
-"""Host log jobs: redaction, metric parsing, threshold alerts, cooldown and top consumers."""
+"""Host log jobs: redaction, metric parsing, alerts and their cooldown, host checks, processes and outages."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kontor.functions.redact import redact
+from kontor.session import new_run_dir
 
 # A metric record: bracketed stamp, then KEY=value pairs separated by single
 # spaces, optionally one trailing space. Values are "..." strings or have no space.
@@ -95,6 +96,25 @@ def epoch_seconds(ts: Column) -> Column:
     return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
+def _following(alerts: DataFrame, keys: list[str], cooldown: int, bucket_seconds: int) -> DataFrame:
+    """Add to each alert ``at`` the first one of its key that is at least ``cooldown`` later, as ``then``.
+
+    Looked up from the end of each time bucket of a key; where a bucket has none, the first alert of the
+    next bucket that has one is taken, out of a table with one row for each bucket.
+    """
+    seconds = F.col("at.s")
+    asked = alerts.select(*keys, (seconds + cooldown).alias("s"), F.lit(0).alias("kind"), F.lit(None).cast(alerts.schema["at"].dataType).alias("found"), "at")
+    both = alerts.select(*keys, seconds.alias("s"), F.lit(1).alias("kind"), F.col("at").alias("found"), "at").union(asked)
+    both = both.withColumn("bucket", F.floor(F.col("s") / bucket_seconds))
+    backwards = Window.partitionBy(*keys, "bucket").orderBy(F.desc("s"), F.desc("kind"), F.desc("found"))
+    both = both.withColumn("later", F.last("found", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, 0)))
+    buckets = both.groupBy(*keys, "bucket").agg(F.min("found").alias("first"))
+    after = Window.partitionBy(*keys).orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select(F.struct(*keys, "bucket").alias("place"), F.last("first", ignorenulls=True).over(after).alias("beyond"))
+    asked = both.where("kind = 0").withColumn("place", F.struct(*keys, "bucket"))
+    return asked.join(buckets, "place").select("at", F.coalesce("later", "beyond").alias("then"))
+
+
 def apply_cooldown(alerts: DataFrame, keys: list[str], cooldown: int, ts: str = "ts",
                    order: str = "line_no", bucket_seconds: int | None = None) -> DataFrame:
     """Alerts emitted under a per-key cooldown measured from the last *emitted* alert.
@@ -103,62 +123,36 @@ def apply_cooldown(alerts: DataFrame, keys: list[str], cooldown: int, ts: str =
     later one is emitted once ``cooldown`` seconds have passed since the last
     emitted one. Suppressed alerts do not extend the window.
 
-    An alert at least ``cooldown`` after its predecessor is always emitted,
-    whatever came before, so it starts an independent segment. Finding those
-    gaps needs each alert's predecessor: it is looked up within time buckets
-    of ``bucket_seconds`` per key, and across bucket edges through a small
-    per-bucket table, so a key with a large share of all alerts is split by
-    time instead of being sorted in one task. The sequential fold then runs per
-    ``(key, segment)``; only an uninterrupted alert storm forms one segment.
+    Each alert points to the first one that could follow it. The emitted ones are
+    those on the chain of pointers from a key's first alert, found by pointer
+    doubling: each round marks where marked alerts point to, then lets every
+    pointer skip as far again. So a storm of any length takes logarithmically many
+    rounds, and its alerts are spread over all tasks. The alerts are written to the
+    shared work folder first, since every round reads them.
     """
     if cooldown <= 0:
         return alerts
-    size = bucket_seconds or max(86400, cooldown * 24)
-    staged = (alerts.withColumn("__s", epoch_seconds(F.col(ts)))
-              .withColumn("__b", F.floor(F.col("__s") / size)))
-    in_bucket = Window.partitionBy(*keys, "__b").orderBy(F.col("__s"), F.col(order))
-    by_bucket = Window.partitionBy(*keys).orderBy("__b")
-    buckets = (staged.groupBy(*keys, "__b").agg(F.max("__s").alias("__last"))
-               .withColumn("__prev_last", F.lag("__last").over(by_bucket)))
-    prev = F.coalesce(F.lag("__s").over(in_bucket), F.col("__prev_last"))
-    flagged = (staged.join(buckets.select(*keys, "__b", "__prev_last"), [*keys, "__b"])
-               .withColumn("__new", prev.isNull() | (F.col("__s") - prev >= cooldown)))
-    anchor = F.when(F.col("__new"), F.struct(F.col("__s").alias("s"), F.col(order).alias("o")))
-    flagged = flagged.withColumn("__anchor", anchor).withColumn(
-        "__seen", F.last("__anchor", ignorenulls=True).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-    carried = (flagged.groupBy(*keys, "__b").agg(F.max("__anchor").alias("__bucket_anchor"))
-               .withColumn("__carried", F.last("__bucket_anchor", ignorenulls=True)
-                           .over(by_bucket.rowsBetween(Window.unboundedPreceding, -1))))
-    segmented = (flagged.join(carried.select(*keys, "__b", "__carried"), [*keys, "__b"])
-                 .withColumn("__seg", F.coalesce(F.col("__seen"), F.col("__carried"))))
-    item = F.struct(F.col("__s").alias("s"), F.col(order).alias("o"), F.struct(*alerts.columns).alias("row"))
-    grouped = segmented.groupBy(*keys, "__seg").agg(F.array_sort(F.collect_list(item)).alias("items"))
-    item_type = grouped.schema["items"].dataType.elementType.simpleString()
-    init = F.struct(F.lit(None).cast("long").alias("last"), F.array().cast(f"array<{item_type}>").alias("out"))
-    folded = F.aggregate(
-        "items", init,
-        lambda acc, x: F.when(acc["last"].isNull() | (x["s"] - acc["last"] >= cooldown),
-                              F.struct(x["s"].alias("last"), F.concat(acc["out"], F.array(x)).alias("out")))
-                        .otherwise(acc),
-        lambda acc: acc["out"])
-    return grouped.select(F.explode(folded).alias("x")).select("x.row.*")
-
-
-def top_consumers(samples: DataFrame, group: list[str], metric: str, k: int = 10, order: str = "line_no",
-                  salt_buckets: int = 32) -> DataFrame:
-    """The ``k`` rows with the highest ``metric`` per group, ranked 1..k (ties by ``order``).
-
-    Two stages: a top-k per group and hash bucket of ``order`` first, then a
-    top-k over those candidates, so a hot group is spread over many tasks and
-    only ``k * salt_buckets`` rows per group meet in the final ranking.
-    """
-    def rank(*parts):
-        return F.row_number().over(Window.partitionBy(*parts).orderBy(F.col(metric).desc(), F.col(order)))
-
-    bucket = F.pmod(F.xxhash64(F.col(order)), F.lit(salt_buckets))
-    stage1 = samples.withColumn("__b", bucket).withColumn("__r", rank(*group, "__b")).where(F.col("__r") <= k)
-    final = stage1.withColumn("rank", rank(*group)).where(F.col("rank") <= k)
-    return final.drop("__b", "__r")
+    spark = alerts.sparkSession
+    run = new_run_dir(spark, "cooldown")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{run}/{name}")
+        return spark.read.parquet(f"{run}/{name}")
+
+    at = F.struct(*keys, epoch_seconds(F.col(ts)).alias("s"), F.col(order).alias("o"))
+    alerts = stored(alerts.withColumn("at", at), "alerts")
+    nodes = alerts.select(*keys, "at").distinct()
+    first = nodes.groupBy(*keys).agg(F.min("at").alias("at")).select("at", F.lit(True).alias("emitted"))
+    chain = _following(nodes, keys, cooldown, bucket_seconds or max(86400, cooldown * 24))
+    chain = stored(chain.join(first, "at", "left").withColumn("emitted", F.coalesce("emitted", F.lit(False))), "chain-0")
+    turn = 0
+    while not (marked := chain.where("emitted AND then IS NOT NULL")).isEmpty():
+        turn += 1
+        reached = marked.select(F.col("then").alias("at"), F.lit(True).alias("reached"))
+        further = chain.select(F.col("at").alias("then"), F.col("then").alias("next"))
+        chain = stored(chain.join(reached, "at", "left").join(further, "then", "left")
+                       .select("at", F.col("next").alias("then"), (F.col("emitted") | F.col("reached").isNotNull()).alias("emitted")), f"chain-{turn}")
+    return alerts.dropDuplicates(["at"]).join(chain.where("emitted"), "at", "left_semi").drop("at")
 
 
 def heaviest_processes(samples: DataFrame, k: int = 10) -> DataFrame:

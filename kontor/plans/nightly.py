@@ -4,13 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import astuple, dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kontor.functions.calendar import holiday_calendar
-from kontor.operators import facts
+from kontor.plans.backfill import LONGEST_SWEEP, dashboards
 from kontor.plans.warehouse import Warehouse
 from kontor.sources import expiry_store
 from kontor.sources.history import HistoryStore, snapshot_row, upsert
@@ -69,44 +66,18 @@ def nightly_kpi_refresh(spark: SparkSession, location: str | None, as_of=None, n
     return HistoryStore(spark, history_path).read()
 
 
-def working_days_in(spark: SparkSession, start: dt.date, end: dt.date) -> list[dt.date]:
-    """Monday-to-Friday non-holidays in ``[start, end]`` (a bounded date list for the driver loop)."""
-    n = (end - start).days + 1
-    days = spark.range(max(n, 0)).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("datum"))
-    years = [holiday_calendar(spark, dt.date(year, 7, 1)).select("datum") for year in range(start.year, end.year + 1)]
-    off = reduce(DataFrame.union, years).distinct() if years else days.limit(0)
-    wd = days.where(F.weekday("datum") < 5).join(F.broadcast(off), "datum", "left_anti")
-    return sorted(r.datum for r in wd.collect())
-
-
 def dashboard_history_backfill(spark: SparkSession, location: str | None, from_date=None, to_date=None, now=None,
-                               history_path: str | None = None, chunk: int = 5) -> DataFrame:
+                               history_path: str | None = None) -> DataFrame:
     """Back-fill the history with the dashboard of every working day in ``[from_date, to_date]``.
 
-    Every day uses its own ``as_of`` for all date rules. The appointments, the
-    largest input, are reduced once to per-order effective-day aggregates
-    written to the run folder; each day's expiry fact is derived from that
-    table. Days are computed ``chunk`` at a time as one union plan and upserted
-    together, bounding both plan size and the number of jobs.
+    Every day uses its own ``as_of`` for all date rules. The days are computed together, see
+    :mod:`kontor.plans.backfill`; only ranges of more than four years take several sweeps.
     """
     base = Warehouse.open(spark, location, to_date, now)
-    end = base.as_of
-    start = dt.date.fromisoformat(str(from_date)) if from_date else end - dt.timedelta(days=14)
-    run = new_run_dir(spark, "backfill")
-    history = HistoryStore(spark, history_path or f"{run}/history")
-    days = working_days_in(spark, start, end)
-    if not days:
-        return history.read()
-    s = base.sources
-    facts.appointment_days(s.order_line, s.appointment, days[-1], base.rules).write.parquet(f"{run}/appointment_days")
-    reduced = spark.read.parquet(f"{run}/appointment_days")
-    for i in range(0, len(days), chunk):
-        rows = None
-        for d in days[i:i + chunk]:
-            wh = base.at(d)
-            expiry = facts.fact_expiry_from_last(wh.orders, facts.last_appointments_as_of(reduced, d),
-                                                 s.counterparty, d, wh.rules)
-            row = snapshot_row(wh.at(d, expiry=expiry).dashboard, base.now)
-            rows = row if rows is None else rows.unionByName(row)
-        history.write(upsert(history.read(), rows, base.now), note="backfill")
+    start = dt.date.fromisoformat(str(from_date)) if from_date else base.as_of - dt.timedelta(days=14)
+    history = HistoryStore(spark, history_path or f"{new_run_dir(spark, 'backfill')}/history")
+    while start <= base.as_of:
+        end = min(base.as_of, start + LONGEST_SWEEP)
+        history.write(upsert(history.read(), snapshot_row(dashboards(base.at(end), start), base.now), base.now), note="backfill")
+        start = end + dt.timedelta(days=1)
     return history.read()

@@ -67,6 +67,36 @@ def test_merge_equals_full_refresh(spark, sf001, days_back):
     assert _rows(expiry_store.read_expiry(spark, path)[0]) == _rows(wh.live_expiry)
 
 
+def test_merge_rewrites_only_the_buckets_it_touches(spark, sf001):
+    wh = Warehouse.open(spark, sf001, AS_OF, NOW)
+    path = new_run_dir(spark, "merge") + "/s"
+    expiry_store.refresh_expiry(spark, wh.sources, path, AS_OF)
+    before = expiry_store._folders(spark, VersionedTable(spark, path).current())
+    gone = wh.live_expiry.select("order_id").orderBy("order_id").limit(1)
+    without = wh.sources.replace(order_doc=wh.sources.order_doc.join(gone, "order_id", "left_anti"))
+    expiry_store.merge_and_publish(spark, path, gone.union(gone), without, AS_OF)
+    after = expiry_store._folders(spark, VersionedTable(spark, path).current())
+    assert len(before) == expiry_store.BUCKETS and sum(a != b for a, b in zip(before, after, strict=True)) == 1
+    left = {r.order_id for r in wh.live_expiry.collect()} - {r.order_id for r in gone.collect()}
+    assert {r.order_id for r in expiry_store.read_expiry(spark, path)[0].collect()} == left
+
+
+def test_change_stream_stopped_midway_equals_a_refresh(spark, sf0001, tmp_path):
+    from kontor.streaming.expiry import start_expiry_change_stream, stream_ids
+
+    wh = Warehouse.open(spark, sf0001, AS_OF, NOW)
+    changed = F.col("order_id") % 5 == 1
+    altered = wh.sources.order_doc.withColumn("exported", F.when(changed, 1 - F.col("exported")).otherwise(F.col("exported")))
+    store, ids = f"{tmp_path}/store", [r.order_id for r in wh.sources.order_doc.where(changed).collect()]
+    expiry_store.refresh_expiry(spark, wh.sources.replace(order_doc=altered), store, AS_OF - dt.timedelta(days=3))
+    # the job ends after the first half and starts again for the second, which repeats some ids
+    for number, part in enumerate((ids[: len(ids) // 2], ids[len(ids) // 2 - 5 :] + ids[:5])):
+        spark.createDataFrame([(i,) for i in part], "order_id long").coalesce(1).write.mode("append").parquet(f"{tmp_path}/ids")
+        start_expiry_change_stream(spark, stream_ids(spark, f"{tmp_path}/ids", 1), store, wh.sources, AS_OF, f"{tmp_path}/cp").awaitTermination()
+        assert VersionedTable(spark, store).current()["version"] == number + 2
+    assert _rows(expiry_store.read_expiry(spark, store)[0]) == _rows(wh.live_expiry)
+
+
 def test_history_upsert_keeps_creation_time(spark, sf0001):
     hist = HistoryStore(spark, new_run_dir(spark, "h") + "/h")
     wh = Warehouse.open(spark, sf0001, AS_OF, NOW)
@@ -179,23 +209,6 @@ def test_snapshot_twice_is_idempotent_and_bands_add_up(spark, sf001):
     assert _rows(hist.read()) == once
 
 
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_effective_day_reduction_equals_live_expiry(spark, request, which):
-    from kontor.operators import facts
-    location = request.getfixturevalue(which)
-    wh = Warehouse.open(spark, location, AS_OF, NOW)
-    s = wh.sources
-    reduced = facts.appointment_days(s.order_line, s.appointment, AS_OF)
-    for d in (AS_OF, AS_OF - dt.timedelta(days=1), dt.date(2025, 11, 3)):
-        at = wh.at(d)
-        derived = facts.fact_expiry_from_last(at.orders, facts.last_appointments_as_of(reduced, d), s.counterparty, d)
-        ids = facts.fact_order(s.order_doc, s.importfehler.where(F.lit(False)), d)
-        live = facts.fact_expiry(ids, s.order_line, s.appointment, s.counterparty, d)
-        again = facts.fact_expiry_from_last(ids, facts.last_appointments_as_of(reduced, d), s.counterparty, d)
-        assert _rows(derived) == _rows(at.live_expiry)
-        assert _rows(again) == _rows(live) and _rows(live)
-
-
 def test_nightly_runs_leave_a_report(spark, sf0001):
     from kontor.plans import nightly
 
