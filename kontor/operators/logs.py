@@ -91,6 +91,67 @@ def threshold_alerts(samples: DataFrame, rules=THRESHOLD_RULES, keep: tuple[str,
     return samples.where(fired).select("host", "line_no", "ts", key.alias("alert_key"), level.alias("level"), "value", *keep)
 
 
+# Host measures that the log states as a share, and the raw values that they come from.
+HOST_SHARES = {"cpu": ("CPU_LOAD", "CPU_1MIN", "CPU_CORES"), "mem": ("MEM_USAGE", "MEM_USED", "MEM_TOTAL")}
+
+
+def derived_host_measures(samples: DataFrame, tolerance: float = 1.0) -> DataFrame:
+    """CPU and memory shares worked out from the raw values of each metric line, beside the stated ones.
+
+    Takes the rows of :func:`parse_metrics_log`. ``deviates`` marks a line where only one of both is known or
+    they differ by more than ``tolerance`` percentage points. A measure that a line says nothing about has no row.
+    """
+    used = sorted({metric for metrics in HOST_SHARES.values() for metric in metrics})
+    values = [F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in used]
+    lines = samples.groupBy("host", "line_no", "ts").agg(*values)
+    shares = F.explode(F.array(*(
+        F.struct(F.lit(name).alias("measure"), F.col(stated).alias("stated"), F.when(F.col(whole) > 0, 100 * F.col(part) / F.col(whole)).alias("derived"))
+        for name, (stated, part, whole) in HOST_SHARES.items())))
+    rows = lines.select("host", "line_no", "ts", shares.alias("s")).select("host", "line_no", "ts", "s.*").where("stated IS NOT NULL OR derived IS NOT NULL")
+    # rounding takes away what binary fractions add to a difference
+    apart = F.round(F.abs(F.col("stated") - F.col("derived")), 9) > tolerance
+    return rows.withColumn("deviates", F.coalesce(apart, F.lit(True)))
+
+
+def daily_health(samples: DataFrame, rules=THRESHOLD_RULES) -> DataFrame:
+    """One row of green, yellow and red flags per host and day, for measures and components.
+
+    Takes the rows of :func:`parse_metrics_log`. A measure beyond its limit once, or one report of a fault, sets
+    the day's flag; a flag without any value or report is NULL. ``overall`` is the worst flag.
+    """
+    def flag(bad: Column, colour: str) -> Column:
+        return F.when(F.max(bad), F.lit(colour)).when(F.count(bad) > 0, F.lit("green"))
+
+    names = {"perf_high_cpu": "cpu", "perf_high_memory": "memory", "perf_low_cache_hit": "cache_hit"}
+    flags = []
+    for metric, op, limit, key, level in rules:
+        beyond = F.col("value") > limit if op == ">" else F.col("value") < limit
+        flags.append(flag(F.when(F.col("metric") == metric, beyond), "red" if level == "ALERT" else "yellow").alias(names[key]))
+    component, faulty = _component(F.col("metric")), F.coalesce(_faulty(F.col("metric"), F.col("raw")), F.lit(False))
+    parts = ("postgresql", "docker", "raid")
+    flags += [flag(F.when(component == part, faulty), "red").alias(part) for part in parts]
+    days = samples.groupBy("host", F.to_date("ts").alias("day")).agg(*flags)
+    every = F.array(*names.values(), *parts)
+    worst = F.coalesce(*(F.when(F.array_contains(F.array_compact(every), colour), colour) for colour in ("red", "yellow", "green")))
+    return days.withColumn("overall", worst)
+
+
+def slowest_statements(counters: DataFrame, k: int = 10, preview: int = 60) -> DataFrame:
+    """The ``k`` statements of each host with the highest mean time, ranked; ties by queryid.
+
+    ``counters`` holds (host, queryid, query, calls, ms): how often a statement ran and the time of each call.
+    """
+    calls = F.sum("calls")
+    total = F.sum(F.col("calls") * F.col("ms")).cast("decimal(18,2)")
+    stats = counters.groupBy("host", "queryid").agg(
+        F.min("query").alias("query"), calls.cast("bigint").alias("calls"), total.alias("total_ms"), F.max("ms").cast("decimal(18,2)").alias("max_ms"))
+    exact = F.col("total_ms") / F.col("calls").cast("decimal(18,0)")
+    rank = F.row_number().over(Window.partitionBy("host").orderBy(exact.desc(), "queryid"))
+    return stats.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        "host", "rank", "queryid", F.left("query", F.lit(preview)).alias("query_preview"), "calls", "total_ms",
+        (F.col("total_ms").cast("double") / F.col("calls")).alias("mean_ms"), "max_ms")
+
+
 def epoch_seconds(ts: Column) -> Column:
     """Seconds since 1970 of a timestamp without time zone."""
     return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
@@ -184,6 +245,16 @@ def _degraded_array(raid: Column) -> Column:
     return raid.rlike(r"\[U*_[U_]*\]|\(F\)|:\s*inactive") | short
 
 
+def _component(metric: Column) -> Column:
+    """The part of a host that a metric reports on."""
+    return (F.when(metric.isin("PG_STATUS", "PG_CONNECTIONS"), "postgresql")
+            .when(metric.isin("DOCKER_STATUS", "DOCKER_WEBAPP"), "docker").when(metric == "RAID_STATUS", "raid"))
+
+
+def _faulty(metric: Column, raw: Column) -> Column:
+    return F.when(metric.isin("PG_STATUS", "DOCKER_STATUS"), raw == "DOWN").when(metric == "RAID_STATUS", _degraded_array(raw))
+
+
 def host_outages(samples: DataFrame, bucket: str = "DAY") -> DataFrame:
     """Unbroken runs of reports that a host's database, container service or disk array is at fault.
 
@@ -191,10 +262,7 @@ def host_outages(samples: DataFrame, bucket: str = "DAY") -> DataFrame:
     ended_at (time of the next healthy report, NULL while there is none) and samples. Reports are
     joined into runs within time buckets first, so that only runs of a busy host meet in one task.
     """
-    metric, raw = F.col("metric"), F.col("raw")
-    component = (F.when(metric.isin("PG_STATUS", "PG_CONNECTIONS"), "postgresql")
-                 .when(metric.isin("DOCKER_STATUS", "DOCKER_WEBAPP"), "docker").when(metric == "RAID_STATUS", "raid"))
-    faulty = F.when(metric.isin("PG_STATUS", "DOCKER_STATUS"), raw == "DOWN").when(metric == "RAID_STATUS", _degraded_array(raw))
+    component, faulty = _component(F.col("metric")), _faulty(F.col("metric"), F.col("raw"))
     reports = (samples.withColumn("component", component).where("component IS NOT NULL")
                .groupBy("host", "line_no", "ts", "component").agg(F.max(F.coalesce(faulty, F.lit(False))).alias("faulty"))
                .select("host", "component", F.date_trunc(bucket, "ts").alias("bucket"), "faulty",

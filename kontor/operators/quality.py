@@ -40,6 +40,43 @@ def reconcile_counts(left: dict[str, DataFrame], right: dict[str, DataFrame]) ->
             .withColumn("difference", F.col("left_count") - F.col("right_count")))
 
 
+def differing_ranges(left: DataFrame, right: DataFrame, key: str, size: int = 100_000) -> DataFrame:
+    """Ranges of ``size`` key values in which two tables with the same columns differ: (part), numbered by key.
+
+    Each range is reduced to its row count and two sums of row hashes, which don't depend on the order of rows.
+    """
+    def prints(df: DataFrame, side: str) -> DataFrame:
+        # hashing skips NULLs, so their places are hashed as well
+        columns = [c for name in sorted(df.columns) for c in (F.col(name), F.isnull(name))]
+        sums = [F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(38,0)")) for seed in (1, 2)]
+        return df.groupBy(F.floor(F.col(key) / size).alias("part")).agg(F.struct(F.count("*"), *sums).alias(side))
+
+    both = prints(left, "left_print").join(prints(right, "right_print"), "part", "full_outer")
+    return both.where(~F.col("left_print").eqNullSafe(F.col("right_print"))).select("part")
+
+
+def content_differences(left: dict[str, DataFrame], right: dict[str, DataFrame], size: int = 100_000) -> DataFrame:
+    """Every row and column that differs between two systems: (table_name, row_key, difference, column_name).
+
+    Rows pair by their table's first column, whose values are unique. ``difference`` is ``missing`` (only left),
+    ``extra`` (only right) or ``changed``, with one row for each differing column. NULL equals NULL. Fingerprints
+    find the key ranges that differ, and only these are compared row by row.
+    """
+    parts = []
+    for name, old in left.items():
+        new, (key, *columns) = right[name].select(*old.columns), old.columns
+        ranges = differing_ranges(old, new, key, size)
+        place = F.floor(F.col(key) / size)
+        a, b = (df.withColumn("part", place).join(ranges, "part", "left_semi").select(F.col(key).alias("row_key"), F.struct(*columns).alias(side))
+                for df, side in ((old, "old"), (new, "new")))
+        changed = F.array_compact(F.array(*(F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns)))
+        kind = F.when(F.col("new").isNull(), "missing").when(F.col("old").isNull(), "extra").otherwise("changed")
+        rows = a.join(b, "row_key", "full_outer").select("row_key", kind.alias("difference"), changed.alias("changed"))
+        named = F.explode(F.when(F.col("difference") == "changed", F.col("changed")).otherwise(F.array(F.lit(key))))
+        parts.append(rows.select(F.lit(name).alias("table_name"), F.col("row_key").cast("bigint"), "difference", named.alias("column_name")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _long(df: DataFrame, date_col: str, measures: list[str], value: str) -> DataFrame:
     return (df.where(F.col(date_col).isNotNull())
             .select(F.col(date_col), *[F.col(m).cast("bigint").alias(m) for m in measures])

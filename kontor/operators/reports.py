@@ -29,29 +29,6 @@ def kpi_long(df: DataFrame, date_col: str, measures: list[str], as_of: dt.date,
     return long.unpivot("datum", measures, "kategorie", "kpi_wert")
 
 
-def rollup_by_day(df: DataFrame, date_col: str, dims: list[str], amount: str | None = None,
-                  duration_days: tuple[str, str] | None = None, since: dt.date | None = None,
-                  until: dt.date | None = None) -> DataFrame:
-    """Count, optional amount sum and optional mean duration in days, per day and group.
-
-    ``date_col`` may be a timestamp (it is truncated to the day); ``duration_days``
-    is ``(start_col, end_col)``; ``since``/``until`` bound the days inclusively.
-    """
-    day = F.to_date(F.col(date_col)).alias("datum")
-    rows = df
-    if since is not None:
-        rows = rows.where(F.to_date(F.col(date_col)) >= F.lit(since))
-    if until is not None:
-        rows = rows.where(F.to_date(F.col(date_col)) <= F.lit(until))
-    aggs = [F.count(F.lit(1)).alias("anzahl")]
-    if amount:
-        aggs.append(F.sum(amount).alias(f"summe_{amount}"))
-    if duration_days:
-        start, end = duration_days
-        aggs.append(F.avg(F.datediff(F.col(end), F.col(start))).cast("double").alias("durchschnitt_tage"))
-    return rows.groupBy(day, *dims).agg(*aggs)
-
-
 def daily_rollup(orders: DataFrame, as_of: dt.date, since: dt.date) -> DataFrame:
     """Per capture date and provider: live orders, mean processing days, invoiced orders."""
     rows = orders.where((F.col("deleted") == 0) & F.col("capture_date").between(F.lit(since), F.lit(as_of)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.functions.calendar import with_working_day_offset, with_working_days_between
-from kontor.operators import facts, kpis, links, logs, quality, reports
+from kontor.operators import facts, families, kpis, links, logs, quality, reports
 from kontor.plans.warehouse import Warehouse
 from kontor.session import default_store_path, new_run_dir
 from kontor.sources.expiry_store import read_expiry, read_expiry_for, refresh_expiry
@@ -229,6 +229,21 @@ def host_outages(spark: SparkSession, location: str | None) -> DataFrame:
     return logs.host_outages(parse_metrics_log(spark, location))
 
 
+def derived_host_measures(spark: SparkSession, location: str | None) -> DataFrame:
+    """CPU and memory shares worked out from the host log's raw values, with lines flagged that state others."""
+    return logs.derived_host_measures(parse_metrics_log(spark, location))
+
+
+def daily_health_check(spark: SparkSession, location: str | None) -> DataFrame:
+    """One row of green, yellow and red flags for each host and day."""
+    return logs.daily_health(parse_metrics_log(spark, location))
+
+
+def order_correction_families(spark: SparkSession, location: str | None) -> DataFrame:
+    """Every order with the original and the latest version of its correction family."""
+    return families.correction_families(read_table(spark, location, "order_doc"))
+
+
 def gross_backlog_estimate(spark: SparkSession, location: str | None, as_of=None) -> DataFrame:
     """Estimated gross value of the orders that wait for capture."""
     wh = Warehouse.open(spark, location, as_of)

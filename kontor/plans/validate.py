@@ -11,6 +11,7 @@ from kontor.functions.calendar import easter_sunday, with_working_days_between,
 from kontor.plans.nightly import run_nightly
 from kontor.plans.warehouse import Warehouse
 from kontor.session import new_run_dir
+from kontor.sources.expiry_store import read_expiry_for
 from kontor.sources.history import HistoryStore
 
 
@@ -40,7 +41,8 @@ def validate_warehouse(spark: SparkSession, location: str | None, as_of=None, no
 
     run = new_run_dir(spark, "validate")
     run_nightly(wh, f"{run}/expiry_store", f"{run}/history")
-    expiry_n = wh.live_expiry.agg(F.count(F.lit(1)).alias("n")).select(
+    wh = wh.at(wh.as_of, expiry=read_expiry_for(spark, f"{run}/expiry_store", wh.as_of))
+    expiry_n = wh.expiry.agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("expiry_rows").alias("check"), F.col("n").cast("string").alias("value"),
         F.when(F.col("n") > 0, "OK (gefuellt)").otherwise("WARNUNG (leer)").alias("status"))
     dash = wh.dashboard.select(F.lit("dashboard_date").alias("check"),

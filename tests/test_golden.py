@@ -7,7 +7,8 @@ from decimal import Decimal
 
 import pytest
 
-from kontor.operators import facts, kpis
+from kontor.operators import facts, kpis, quality, reports
+from kontor.plans import jobs, validate
 from kontor.plans.warehouse import Warehouse
 from kontor.sources.tables import SOURCE_SCHEMAS, Sources
 
@@ -59,6 +60,78 @@ def wh(spark):
     return Warehouse(spark, sources, AS_OF, NOW)
 
 
+@pytest.fixture(scope="module")
+def stored(wh, tmp_path_factory):
+    """The same warehouse as Parquet files, for jobs that open it by path."""
+    path = str(tmp_path_factory.mktemp("warehouse"))
+    for name, frame in wh.sources.items():
+        frame.write.parquet(f"{path}/{name}.parquet")
+    return path
+
+
+def test_dimensions_and_intake(wh):
+    providers = {r.provider_id: (r.service_type_label, r.source_system_id, r.has_source_system, r.is_sentinel, r.sorting_category, r.must_be_manually_sorted)
+                 for r in wh.providers.collect()}
+    assert providers == {1: ("Other (ID: 50)", 0, 0, 0, "Manual", 1), 2: ("Category10", 0, 0, 0, "Automatic", 0), 3: ("Other (ID: 50)", 0, 0, 1, "Sentinel", 0),
+                         4: ("Other (ID: 50)", 7, 1, 0, "SourceSystem", 0), 5: ("Other (ID: 50)", 0, 0, 0, "DoNotCapture", 0)}
+    invoices = {r.invoice_insurer_id: (r.invoicesnummer, r.invoice_date, r.invoice_quartal, r.status_label, r.is_correction, r.days_old, r.altersgruppe)
+                for r in wh.invoices.collect()}
+    assert invoices == {11: ("R11", d("04-02"), 2, "Neu/Unbestaetigt", 0, 14, "0-14 Tage"), 12: ("R12", d("04-01"), 2, "Neu/Unbestaetigt", 0, 15, "15-30 Tage"),
+                        13: ("R13", d("01-15"), 1, "Neu/Unbestaetigt", 0, 91, "Ueber 90 Tage"), 14: ("R14", d("04-01"), 2, "Bestaetigt", 0, 15, "15-30 Tage")}
+    intake = {r.order_intakeid: tuple(r)[3:] for r in wh.intake.collect()}
+    assert set(intake) == set(range(1, 10))
+    assert intake[1] == (d("04-11"), d("04-16"), 20250411, 20250416, 0, 0, 5) and intake[9] == (None, None, 19000101, 19000101, 1, 1, 0)
+
+
+def test_sorting_basis_and_last_working_day(spark, stored):
+    basis = {r.order_intakeid: (r.count_zu_sorting, r.sortier_grund) for r in jobs.order_sorting_basis(spark, stored, AS_OF, NOW).collect()}
+    manual = "Manuell sorting"
+    assert basis == {1: (10, manual), 2: (30, manual), 3: (5, manual), 4: (0, "DoNotCapture"), 5: (0, "Sentinel"), 6: (8, manual), 7: (0, "Bereits elektronisch"), 8: (9, manual)}
+    assert [tuple(r) for r in jobs.last_working_day_value(spark, stored, AS_OF).collect()] == [(d("04-15"), 24, 20)]
+
+
+def test_reports(spark, stored):
+    assert [tuple(r) for r in jobs.kpi_status(spark, stored, AS_OF, NOW, warn=47, critical=48).collect()] == [("s3_gesamt", 48, "Warnung", "#ffc107", "48")]
+    long = {(r.datum, r.kategorie): int(r.kpi_wert) for r in jobs.kpi_long(spark, stored, AS_OF).collect()}
+    assert long == {(d("04-11"), "eingang"): 19, (d("04-11"), "sorting"): 19, (d("04-14"), "eingang"): 36, (d("04-14"), "sorting"): 30,
+                    (d("04-15"), "eingang"): 24, (d("04-15"), "sorting"): 20}
+    assert [tuple(r) for r in jobs.provider_analysis(spark, stored, AS_OF, NOW).collect()] == [("Standard", 7, 2)]
+    auto = {r.order_id: r.auto_processing_status for r in jobs.auto_processing_candidates(spark, stored, AS_OF, NOW).collect()}
+    assert auto == dict.fromkeys((101, 102, 103), "Auto-Processing möglich") | {104: "Bereits elektronisch"} | dict.fromkeys((105, 106, 107), "ServiceType ausgeschlossen")
+    outlook = [tuple(r)[1:] for r in jobs.expiry_outlook(spark, stored, AS_OF).collect()]
+    assert outlook[0] == (2, 2) and sorted(outlook[1:]) == [(1, 0), (1, 1)]
+    assert [tuple(r) for r in jobs.expiring_without_invoice_this_month(spark, stored, AS_OF).collect()] == [(102, 1, "Alpha", d("04-23"), 7)]
+
+
+def test_daily_rollup(spark):
+    # (provider, captured, paid out, insurer invoice, deleted)
+    rows = [(1, d("04-10"), d("04-14"), 5, 0), (1, d("04-10"), d("04-12"), None, 0), (1, d("04-10"), None, None, 0), (1, d("04-10"), None, None, 1),
+            (2, d("04-10"), None, 5, 0), (1, d("04-17"), None, 5, 0), (1, d("01-10"), None, 5, 0)]
+    orders = spark.createDataFrame(rows, "provider_id long, capture_date date, payout_date date, invoice_insurer_id long, deleted int")
+    got = sorted(tuple(r) for r in reports.daily_rollup(orders, AS_OF, d("02-01")).collect())
+    assert got == [(d("04-10"), 1, 3, 3.0, 1), (d("04-10"), 2, 1, None, 1)]
+
+
+def test_ranges_drift_and_acceptance(spark, stored):
+    assert [r.status for r in jobs.check_ranges(spark, stored, AS_OF, NOW).collect()] == ["PASS", "PASS"]
+    ranges = quality.check_ranges(spark.createDataFrame([(None, 50001)], "e1_last_working_day int, s3_gesamt int"))
+    assert [r.status for r in ranges.collect()] == ["FAIL", "FAIL"]
+    days = [(100, 100), (100, 97), (100, 88), (100, 80), (100, None), (0, 5), (0, 0)]
+    old, new = (spark.createDataFrame([(d(f"04-0{i}"), pair[side]) for i, pair in enumerate(days, 1) if pair[side] is not None], "day date, n int") for side in (0, 1))
+    drift = quality.kpi_drift(old, new, "day", ["n"])
+    assert [(r.drift_pct, r.status, r.rollback) for r in drift.orderBy("day").collect()] == [
+        (0.0, "OK", False), (3.0, "WATCH", False), (12.0, "ALERT", False), (20.0, "ALERT", True), (None, "ALERT", False), (None, "ALERT", False), (None, "OK", False)]
+    counts = quality.reconcile_counts({"a": old, "b": old}, {"a": old, "b": new})
+    report = {r.check: (r.failures, r.status) for r in quality.acceptance_report(counts, drift, ranges.limit(1)).collect()}
+    assert report == {"row_counts": (1, "FAIL"), "kpi_agreement": (5, "FAIL"), "ranges": (1, "FAIL")}
+
+
+def test_validation(spark, stored):
+    got = {r.check: (r.value, r.status) for r in validate.validate_warehouse(spark, stored, AS_OF, NOW).collect()}
+    assert got == {"easter_2025": ("2025-04-20", "OK"), "working_days_jan_2025": ("22", "OK"), "working_days_2025": ("251", "OK"), "expiry_rows": ("4", "OK (gefuellt)"),
+                   "dashboard_date": ("2025-04-16", "OK"), "history_rows": ("1", "OK"), "history_range": ("2025-04-16..2025-04-16", "OK")}
+
+
 def test_capture_status(wh):
     rows = {r.invoice_print_date: r for r in wh.capture_status.collect()}
     want = {d("04-16"): (10, 10, 1, 0, 9, 9, 0), d("04-17"): (35, 35, 2, 2, 31, 31, 1),
@@ -118,15 +191,11 @@ def test_dashboard(wh):
     assert got == (30, 69, 31, 40, 48, 9, 40, 39, 57, 8, 1, 1, Decimal("150.50"), 2)
 
 
-def test_clean_dates_and_rollup(spark):
+def test_clean_dates(spark):
     from kontor.functions.dates import clean_dates
-    from kontor.operators.reports import rollup_by_day
     df = spark.createDataFrame([(1, dt.date(1999, 1, 1), dt.date(2025, 1, 2)), (2, None, dt.date(2025, 1, 2)),
                                 (3, dt.date(2025, 1, 1), dt.date(2027, 1, 1))], "k int, a date, b date")
     out = {r.k: r for r in clean_dates(df, {"a": "a", "b": "b"}, AS_OF).collect()}
     assert (out[1].a, out[1].a_key, out[1].a_fehlerhaft) == (None, 19000101, 1)
     assert (out[2].a, out[2].a_key, out[2].a_fehlerhaft) == (None, None, 0)
     assert (out[3].b, out[3].b_key, out[3].b_fehlerhaft, out[3].a_key) == (None, 19000101, 1, 20250101)
-    roll = rollup_by_day(df, "b", [], duration_days=("a", "b"), since=dt.date(2025, 1, 1)).collect()
-    assert {(r.datum, r.anzahl, r.durchschnitt_tage) for r in roll} == {
-        (dt.date(2025, 1, 2), 2, 9498.0), (dt.date(2027, 1, 1), 1, 730.0)}

@@ -12,9 +12,6 @@ CASES = [
     ("load_sources_report", ref.LOAD_SOURCES),
     ("working_days_between", ref.WORKING_DAYS_BETWEEN),
     ("working_day_offset", ref.WORKING_DAY_OFFSET),
-    ("dim_provider", ref.DIM_PROVIDER),
-    ("dim_invoice_insurer", ref.DIM_INVOICE_INSURER),
-    ("fact_order_intake", ref.FACT_ORDER_INTAKE),
     ("provider_workload", ref.PROVIDER_WORKLOAD),
     ("redact_logs", ref.REDACT_LOGS),
     ("redact_logs_masked_ips", ref.REDACT_LOGS_MASKED_IPS),
