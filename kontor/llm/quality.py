@@ -25,6 +25,8 @@ CONTEMPT = "stupid pathetic worthless disgusting trash dumb garbage useless"
 FEATURES = 1 << 17
 #: Documents that the scorer is fitted on, about.
 FITTED_TEXTS = 4_000
+#: Of a longer text, the scorer is fitted on its first characters only; all of it is voted on and scored.
+FITTED_CHARS = 20_000
 #: As many texts of each vote pattern that means a bad text are fitted in any case, if there are so many.
 FITTED_BAD = 250
 #: Sampling keys are whole numbers below this.
@@ -165,6 +167,17 @@ def vote_patterns(docs: DataFrame) -> DataFrame:
     return docs.select("text", "key").mapInArrow(count, "fault string, pattern string, n long, keys array<long>")
 
 
+def _describe_all(texts: list[str]) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """describe() for any number of texts, a block at a time."""
+    votes, parts = [], []
+    for first, _, data, offsets in text_blocks(pa.array(texts, pa.string())):
+        own, owner, feature, value = describe(data, offsets)
+        votes.append(own)
+        parts.append((owner.astype(np.int32) + first, feature.astype(np.int32), value))
+    owner, feature, value = (np.concatenate(part) for part in zip(*parts, strict=True))
+    return {fault: np.concatenate([v[fault] for v in votes]) for fault in FAULTS}, owner, feature, value
+
+
 def learn_scorers(docs: DataFrame) -> dict[str, np.ndarray]:
     """Fit one scorer for each fault on about FITTED_TEXTS documents; vote counts cover all of them.
 
@@ -186,11 +199,10 @@ def learn_scorers(docs: DataFrame) -> dict[str, np.ndarray]:
     limits = docs.sparkSession.createDataFrame(more, "fault string, pattern string, below long")
     added = found.join(F.broadcast(limits), ["fault", "pattern"]).select(F.explode("keys").alias("key"), "below").filter("key < below").select("key").distinct()
     chosen = docs.filter(F.col("key") < int(drawn * KEYS)).unionByName(docs.filter(F.col("key") >= int(drawn * KEYS)).join(F.broadcast(added), "key", "left_semi").select(docs.columns))
-    sample = [r["text"] for r in chosen.filter("length(text) <= 100000").orderBy("doc_id", "key").select("text").collect()]
+    sample = [r["text"] for r in chosen.orderBy("doc_id", "key").select(F.left("text", F.lit(FITTED_CHARS)).alias("text")).collect()]
     if not sample:
         return {fault: np.zeros(FEATURES + 1) for fault in FAULTS}
-    (_, _, data, offsets), = text_blocks(pa.array(sample, pa.string()), limit=1 << 62)
-    votes, owner, feature, value = describe(data, offsets)
+    votes, owner, feature, value = _describe_all(sample)
     names = {fault: ["".join(map(str, v)) for v in votes[fault].tolist()] for fault in FAULTS}
     drawn_with = np.max([[chance.get((fault, p), drawn) for p in names[fault]] for fault in FAULTS], axis=0)
     scorers = {}
