@@ -27,7 +27,8 @@ AFFIXES = (1, 2, 3, 4)
 GRAMS = (2, 3)
 #: A lexicon lists the words that occur at least so often in one language and mostly there.
 LEXICON_COUNT = 5
-BLOCK_BYTES = 8_000_000
+#: Sampling keys are whole numbers below this.
+KEYS = 1 << 62
 #: Bytes of the n-grams that tell whether a text is in any learned language, and how many of them a word counts for at most.
 FIT_GRAM = 4
 FIT_WORD = 20
@@ -226,8 +227,8 @@ def learn_languages(docs: DataFrame) -> Model:
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
         return learn([], [])
-    part = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, LEARNED_TEXTS / n))))
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part[F.col("lang")] * 1_000_000
+    part = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, int(min(1.0, LEARNED_TEXTS / n) * KEYS))))
+    chosen = F.shiftrightunsigned(F.xxhash64("doc_id"), 2) < part[F.col("lang")]
     rows = known.filter(chosen).filter(has_letter() & (F.length("text") <= LEARNED_CHARS)).select("doc_id", "text", "lang").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["text"]))
     return learn([r["text"] for r in rows], [r["lang"] for r in rows])
@@ -259,7 +260,7 @@ def identify(docs: DataFrame, model: Model, with_fit: bool = False) -> DataFrame
         names = np.array([*model.languages, UNDETERMINED], object)
         for batch in batches:
             letters = batch["letters"].to_numpy(zero_copy_only=False)
-            for first, last, data, offsets in text_blocks(batch["text"], BLOCK_BYTES):
+            for first, last, data, offsets in text_blocks(batch["text"]):
                 shares = np.hstack([shares_of_languages(data, offsets, model), np.zeros((last - first, 1))])
                 best = np.where(letters[first:last] & (shares.max(axis=1) > 0), shares.argmax(axis=1), len(names) - 1)
                 score = np.minimum(shares[np.arange(last - first), best], 1.0)
