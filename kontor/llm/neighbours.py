@@ -6,7 +6,8 @@ search does the same for a few vectors only: it visits the best nodes that it kn
 neighbours, and ends when none of its best nodes is left to visit.
 
 Both are rounds of Spark joins. Nodes are dealt to tasks in chunks; a chunk gets each vector that any of
-its nodes needs once, and returns only meetings that improve somebody's list.
+its nodes needs once, and returns only meetings that improve somebody's list. While all vectors fit in a
+task, a few chunks do; beyond that a chunk has as many nodes as their neighbours' vectors allow.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ BEAM = 128
 LINKS_BACK = 64
 #: The descent ends when a round changes less than this share of all links.
 SETTLED = 0.1
-#: Nodes that are worked on in one task, and that are compared with each other for the first lists.
-CHUNK_NODES = 6_000
+#: Numbers that the vectors of one task hold in all, and chunks while every task can have all vectors.
+TASK_NUMBERS = 12_000_000
+LEAST_CHUNKS = 8
+#: Nodes that are compared with each other for the first lists.
 START_NODES = 3_000
 #: Meetings that a task remembers before it drops all but the best of each vector.
 REMEMBERED = 2_000_000
@@ -142,10 +145,18 @@ def _both_ways(graph: DataFrame, turn: int) -> DataFrame:
     return graph.select(F.col("a").alias("hub"), F.col("b").alias("guest"), "fresh").union(back.select("b", "a", "fresh"))
 
 
+def _chunks(vectors: DataFrame) -> tuple[int, int]:
+    """How many vectors (node, vector) there are, and into how many chunks their nodes are dealt."""
+    nodes, numbers = vectors.agg(F.count("*"), F.sum(F.size("vector"))).first()
+    if (numbers or 0) <= TASK_NUMBERS:
+        return nodes, LEAST_CHUNKS
+    return nodes, 1 + numbers * (LINKS + LINKS_BACK) // TASK_NUMBERS
+
+
 def neighbour_graph(vectors: DataFrame) -> DataFrame:
     """Link each of the distinct vectors (node, vector) with about its LINKS nearest by inner product: (a, b, score, fresh)."""
-    nodes = vectors.count()
-    chunks, groups = 1 + nodes // CHUNK_NODES, 1 + nodes // START_NODES
+    nodes, chunks = _chunks(vectors)
+    groups = 1 + nodes // START_NODES
     # two ways of grouping, so that links lead from each group into others
     first = [vectors.groupBy(_dealt("node", groups, way)).applyInArrow(_start, LINK) for way in (1, 2)]
     graph = written(first[0].union(first[1]).groupBy(_dealt("a", chunks)).applyInArrow(_keep_best(LINKS), LINK))
@@ -160,7 +171,7 @@ def neighbour_graph(vectors: DataFrame) -> DataFrame:
 
 def search(queries: DataFrame, vectors: DataFrame, graph: DataFrame) -> DataFrame:
     """The best nodes that a greedy search from each of the queries (node) finds, BEAM at most: (a, b, score, fresh)."""
-    chunks = 1 + vectors.count() // CHUNK_NODES
+    _, chunks = _chunks(vectors)
     around = written(_both_ways(graph, 0))
     lists = written(graph.join(queries.select(F.col("node").alias("a")), "a", "left_semi").withColumn("fresh", F.lit(True)))
     while not (visits := lists.filter("fresh")).isEmpty():
@@ -194,7 +205,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, nearest: int = NEAR
     queries = written(asking.select("node").distinct())
     # scores in view are rounded, so twice as many as needed are scored again
     likely = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("score"), "b"))
-    found = search(queries, nodes, neighbour_graph(nodes)).withColumn("place", likely).filter(F.col("place") <= 2 * nearest)
+    short = nodes.select("node", F.col("vector").cast("array<float>").alias("vector"))
+    found = search(queries, short, neighbour_graph(short)).withColumn("place", likely).filter(F.col("place") <= 2 * nearest)
     found = found.select("a", "b").union(queries.select("node", "node"))
     left, right = nodes.toDF("a", "left"), nodes.toDF("b", "right")
     product = F.aggregate(F.zip_with("left", "right", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
