@@ -27,6 +27,8 @@ FILTERS_FOR_VECTOR = 50
 #: How many filters a random vector passes on average, and how many of its best it joins at least.
 FILTERS = 24
 LEAST_FILTERS = 12
+#: Random vectors from which the threshold of the filters is set.
+TRIALS = 50
 #: Vectors that are compared at once; a filter with more is cut into parts that meet pair by pair.
 PART_ROWS = 1_000
 
@@ -43,42 +45,57 @@ class ProductCode:
         for a, b in zip(self.cuts[:-1], self.cuts[1:], strict=True):
             code = rng.normal(size=(directions, b - a))
             self.codes.append(code / np.linalg.norm(code, axis=1, keepdims=True))
-        trial = rng.normal(size=(50, dimension))
-        scores = self._sums(self._leanings(trial / np.linalg.norm(trial, axis=1, keepdims=True)))
-        self.threshold = np.quantile(scores, 1 - min(1, FILTERS / scores.shape[1]))
+        trial = rng.normal(size=(TRIALS, dimension))
+        leanings = self._leanings(trial / np.linalg.norm(trial, axis=1, keepdims=True))
+        most = TRIALS * FILTERS
+        best = np.concatenate([self._best([part[row] for part in leanings], most)[1] for row in range(TRIALS)])
+        self.threshold = np.sort(best)[-min(most, len(best))]
 
     def _leanings(self, unit: np.ndarray) -> list[np.ndarray]:
         turned = unit @ self.turn
         return [turned[:, a:b] @ code.T for a, b, code in zip(self.cuts[:-1], self.cuts[1:], self.codes, strict=True)]
 
-    @staticmethod
-    def _sums(leanings: list[np.ndarray]) -> np.ndarray:
-        total = leanings[0]
-        for more in leanings[1:]:
-            total = (total[:, :, None] + more[:, None, :]).reshape(len(total), -1)
-        return total
+    def _best(self, own: list[np.ndarray], count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The filters that one vector leans towards most, and its sums for them.
 
-    def decode(self, unit: np.ndarray) -> list[np.ndarray]:
-        """The sorted filters that each vector exceeds, and at any rate its LEAST_FILTERS best ones.
-
-        Block by block, choices are dropped that even the best remaining directions can't lift over
-        the threshold, so only a small part of all filters is ever summed up.
+        The best choices over some blocks extend the best choices over fewer, so only these are kept.
+        """
+        ids, sums = np.zeros(1, np.int64), np.zeros(1)
+        for part in own:
+            top = np.argsort(-part, kind="stable")[:count]
+            sums = (sums[:, None] + part[top][None, :]).ravel()
+            ids = (ids[:, None] * self.directions + top[None, :]).ravel()
+            if len(sums) > count:
+                kept = np.argpartition(-sums, count - 1)[:count]
+                ids, sums = ids[kept], sums[kept]
+        return ids, sums
+
+    def _exceeded(self, own: list[np.ndarray]) -> np.ndarray:
+        """All filters that one vector exceeds.
+
+        Block by block, each choice is extended by just those directions with which the best remaining
+        ones still lift it over the threshold. They are a head of the sorted directions, so the work
+        follows the number of choices kept, not the number of filters.
         """
+        ids, sums = np.zeros(1, np.int64), np.zeros(1)
+        for k, part in enumerate(own):
+            order = np.argsort(-part, kind="stable")
+            least = self.threshold - sum(rest.max() for rest in own[k + 1 :]) - sums
+            heads = np.searchsorted(-part[order], -least, side="right")
+            source = np.repeat(np.arange(len(sums)), heads)
+            place = np.arange(len(source)) - np.repeat(np.cumsum(heads) - heads, heads)
+            sums = sums[source] + part[order][place]
+            ids = ids[source] * self.directions + order[place]
+        return ids
+
+    def decode(self, unit: np.ndarray) -> list[np.ndarray]:
+        """The sorted filters that each vector exceeds, and at any rate its LEAST_FILTERS best ones."""
         leanings, out = self._leanings(unit), []
         for row in range(len(unit)):
             own = [part[row] for part in leanings]
-            best = [part.max() for part in own]
-            for least in (self.threshold, self.threshold / 2, -np.inf):
-                ids, sums = np.zeros(1, np.int64), np.zeros(1)
-                for k, part in enumerate(own):
-                    sums = sums[:, None] + part[None, :]
-                    keep = sums + sum(best[k + 1 :]) >= least
-                    ids = (ids[:, None] * self.directions + np.arange(self.directions)[None, :])[keep]
-                    sums = sums[keep]
-                if len(ids) >= LEAST_FILTERS:
-                    break
-            if least < self.threshold:
-                ids = ids[np.argsort(-sums, kind="stable")[:LEAST_FILTERS]]
+            ids = self._exceeded(own)
+            if len(ids) < LEAST_FILTERS:
+                ids = self._best(own, LEAST_FILTERS)[0]
             out.append(np.sort(ids))
         return out
 
@@ -155,12 +172,13 @@ def near_embeddings(vectors: DataFrame) -> DataFrame:
     Returns (vec_id, n_links, component_id, kept): how many other vectors are linked directly, the
     smallest vec_id reachable by links, and whether that is the vector itself. Vectors that are null,
     empty or zero, hold a null or non-finite component, or have no label, link with nothing. Rows with
-    a null vec_id are left out; repeated rows count as vectors of their own. Extra columns are ignored.
+    a null vec_id are left out; vectors of different lengths are never linked; repeated rows count as vectors of their own. Extra columns are ignored.
 
     Exact copies are compared once. About one linked pair in many thousands shares no filter and
     would be missed; links that are returned are exact.
     """
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), F.col("label").cast("string").alias("label")).filter("vec_id is not null")
+    vectors = vectors.withColumn("label", F.concat(F.size("embedding").cast("string"), F.lit(" "), "label"))
     usable = F.expr("label is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity')) and exists(embedding, x -> x <> 0)")
     sound = vectors.filter(usable)
     groups = saved(sound.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
