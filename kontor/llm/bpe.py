@@ -29,6 +29,8 @@ WORD_END = "</w>"
 END = ""
 #: Encoded words that a task remembers before it starts afresh.
 REMEMBERED_WORDS = 300_000
+#: Pairs of neighbouring tokens whose borders are remembered.
+REMEMBERED_PAIRS = 1_000_000
 
 
 class PairEncoder:
@@ -62,6 +64,8 @@ class PairEncoder:
         """Whether the merges leave a border between these two neighbours, looked up or worked out once."""
         known = self.compatible.get((left, right))
         if known is None:
+            if len(self.compatible) >= REMEMBERED_PAIRS:
+                self.compatible.clear()
             known = self.compatible[left, right] = self._stays_apart(left, right)
         return known
 
