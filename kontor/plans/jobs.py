@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.functions.calendar import with_working_day_offset, with_working_days_between
-from kontor.operators import facts, families, kpis, links, logs, quality, reports
+from kontor.operators import facts, families, forecast, kpis, links, logs, quality, reports
 from kontor.plans.warehouse import Warehouse
 from kontor.session import default_store_path, new_run_dir
 from kontor.sources.expiry_store import read_expiry, read_expiry_for, refresh_expiry
@@ -45,6 +45,13 @@ def working_day_offset(spark: SparkSession, location: str | None, as_of=None) ->
         "order_intakeid", "working_days_relative")
 
 
+def intake_forecast(spark: SparkSession, location: str | None, as_of=None) -> DataFrame:
+    """Forecast of the next ten working days' intake, with a backtest on the last ten; older intake isn't read."""
+    wh = Warehouse.open(spark, location, as_of)
+    recent = wh.sources.order_intake.where(F.col("intake_date").between(F.lit(forecast.intake_start(wh.as_of)), F.lit(wh.as_of)))
+    return forecast.intake_forecast(facts.fact_order_intake(recent, wh.as_of, wh.rules), wh.calendar, wh.as_of)
+
+
 def dim_provider(spark: SparkSession, location: str | None, as_of=None, now=None) -> DataFrame:
     return Warehouse.open(spark, location, as_of, now).providers
 
