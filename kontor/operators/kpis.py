@@ -243,24 +243,34 @@ def expiring_without_invoice(expiry: DataFrame, providers: DataFrame, as_of: dt.
             .select("order_id", "provider_id", "company_name", "expired_at", "days_until_expiry"))
 
 
+#: Width of the ranges of order ids that expiry lists are first made for.
+LISTED_TOGETHER = 100_000
+
+
 def expiry_detail(expiry: DataFrame, providers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per provider and status, orders 0-30 days from expiry; most urgent ids (<= 10 days) listed.
 
     Aggregates by ``(provider_id, expiry_status)`` first and joins the provider
     names afterwards, so the join sees one row per group. The id list is
-    ordered by days left, then order id.
+    ordered by days left, then order id. It is put together from the lists of
+    single days and ranges of ids, so the orders of a large provider never
+    meet in one task.
     """
     rows = expiry.where(F.col("days_until_expiry").between(0, rules.detail_window_days)
                         & (F.col("exported") == 0) & (F.col("deleted") == 0))
-    ids = F.expr(
-        f"listagg(CASE WHEN days_until_expiry <= {int(rules.detail_list_days)} THEN CAST(order_id AS STRING) END, ', ') "
-        "WITHIN GROUP (ORDER BY days_until_expiry, order_id)")
-    agg = rows.groupBy("provider_id", "expiry_status").agg(
-        F.count(F.lit(1)).alias("count_orders"),
-        F.min("days_until_expiry").alias("min_days_until_expiry"),
-        F.max("days_until_expiry").alias("max_days_until_expiry"),
-        _count_if(F.col("ohne_insurer_invoice") == 1).alias("without_insurer_invoice_count"),
-        ids.alias("kritische_order_ids"),
+    days, urgent = F.col("days_until_expiry"), int(rules.detail_list_days)
+    block = F.floor(F.col("order_id") / LISTED_TOGETHER).alias("block")
+    parts = rows.groupBy("provider_id", "expiry_status", days, block).agg(
+        F.count(F.lit(1)).alias("orders"),
+        _count_if(F.col("ohne_insurer_invoice") == 1).alias("without"),
+        F.expr(f"listagg(CASE WHEN days_until_expiry <= {urgent} THEN CAST(order_id AS STRING) END, ', ') WITHIN GROUP (ORDER BY order_id)").alias("ids"),
+    )
+    agg = parts.groupBy("provider_id", "expiry_status").agg(
+        F.sum("orders").alias("count_orders"),
+        F.min(days).alias("min_days_until_expiry"),
+        F.max(days).alias("max_days_until_expiry"),
+        F.sum("without").alias("without_insurer_invoice_count"),
+        F.expr("listagg(ids, ', ') WITHIN GROUP (ORDER BY days_until_expiry, block)").alias("kritische_order_ids"),
     )
     return agg.join(providers.select("provider_id", "customer_no", "company_name"), "provider_id").select(
         "provider_id", "customer_no", "company_name", "expiry_status", "count_orders", "min_days_until_expiry",
