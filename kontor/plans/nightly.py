@@ -11,6 +11,8 @@ from kontor.plans.backfill import LONGEST_SWEEP, dashboards
 from kontor.plans.warehouse import Warehouse
 from kontor.sources import expiry_store
 from kontor.sources.history import HistoryStore, snapshot_row, upsert
+from kontor.sources.mirror import SourceMirror
+from kontor.sources.tables import Sources
 from kontor.session import default_store_path, new_run_dir
 
 
@@ -66,6 +68,23 @@ def nightly_kpi_refresh(spark: SparkSession, location: str | None, as_of=None, n
     return HistoryStore(spark, history_path).read()
 
 
+def sync_sources(spark: SparkSession, today: Sources, mirror_path: str, store_path: str, as_of: dt.date) -> DataFrame:
+    """Bring the stored copy of the source tables and the expiry store level with today's tables.
+
+    Returns the queue: (order_id, table_name) for each order whose expiry may have changed and the table that
+    says so. The store is brought up to date for these orders before the copy is published. So a run that
+    fails leaves the previous copy and a complete store, and the next run queues the same orders again.
+    A change of counterparties can concern any order; then the whole store is computed anew.
+    """
+    sync = SourceMirror(spark, mirror_path).prepare(today)
+    if "counterparty" in sync.changed:
+        expiry_store.refresh_expiry(spark, sync.tables, store_path, as_of)
+    else:
+        expiry_store.merge_and_publish(spark, store_path, sync.queue.select("order_id"), sync.tables, as_of)
+    sync.publish(as_of)
+    return sync.queue
+
+
 def dashboard_history_backfill(spark: SparkSession, location: str | None, from_date=None, to_date=None, now=None,
                                history_path: str | None = None) -> DataFrame:
     """Back-fill the history with the dashboard of every working day in ``[from_date, to_date]``.
